@@ -27,6 +27,12 @@ def _zero():
     return F.lit(0).cast(NUMBER_SQL)
 
 
+def merge_sums(c) -> F.Column:
+    """Sum partial sums; NULL when any part overflowed (is NULL) or the total overflows."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(F.count_if(col.isNull()) == 0, F.try_sum(col))
+
+
 def completed(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("STATUS") == COMPLETED)
 
@@ -182,7 +188,7 @@ def purchase_episodes(orders: DataFrame, quiet_days: int = 30) -> DataFrame:
         "episode_no", F.try_sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
     return (numbered.groupBy("CUSTOMER_ID", "episode_no")
             .agg(F.min("ORDER_DATE").alias("start_date"), F.max("ORDER_DATE").alias("end_date"),
-                 F.try_sum("n").alias("orders"), F.try_sum("amount").cast(NUMBER_SQL).alias("revenue")))
+                 F.try_sum("n").alias("orders"), merge_sums("amount").cast(NUMBER_SQL).alias("revenue")))
 
 
 # ----------------------------------------------------------------------- customer reports
@@ -197,7 +203,8 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame
         "CUSTOMER_ID", "COUNTRY",
         F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
         F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
-        F.coalesce("completed_revenue", _zero()).cast(NUMBER_SQL).alias("revenue"),
+        F.when(F.coalesce("completed_orders", F.lit(0)) == 0, _zero())
+         .otherwise(F.col("completed_revenue")).cast(NUMBER_SQL).alias("revenue"),
         "first_order_date", "last_order_date")
 
 
@@ -208,7 +215,7 @@ def revenue_by_country(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return (joined.groupBy("COUNTRY")
             .agg(F.try_sum("n").cast("bigint").alias("orders"),
                  F.count(F.lit(1)).alias("customers"),
-                 F.try_sum("amount").cast(NUMBER_SQL).alias("revenue"))
+                 merge_sums("amount").cast(NUMBER_SQL).alias("revenue"))
             .withColumn("avg_amount", F.col("revenue").cast("double") / F.col("orders")))
 
 
@@ -229,21 +236,27 @@ def first_order_latency(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def signup_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    per_customer = completed(orders).groupBy("CUSTOMER_ID").agg(F.try_sum("AMOUNT").alias("amount"))
+    per_customer = (completed(orders).groupBy("CUSTOMER_ID")
+                    .agg(F.count(F.lit(1)).alias("n"), F.try_sum("AMOUNT").alias("amount")))
     joined = customers.join(per_customer, "CUSTOMER_ID", "left")
     return (joined.groupBy(month_start("SIGNUP_DATE").alias("signup_month"))
             .agg(F.count(F.lit(1)).alias("customers"),
-                 F.count("amount").alias("buyers"),
-                 F.coalesce(F.try_sum("amount"), _zero()).cast(NUMBER_SQL).alias("revenue")))
+                 F.count("n").alias("buyers"),
+                 F.when(F.count("n") == 0, _zero())
+                 .otherwise(merge_sums(F.when(F.col("n").isNotNull(), F.col("amount"))
+                                       .otherwise(_zero()))).cast(NUMBER_SQL).alias("revenue")))
 
 
 def email_domain_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    per_customer = completed(orders).groupBy("CUSTOMER_ID").agg(F.try_sum("AMOUNT").alias("amount"))
+    per_customer = (completed(orders).groupBy("CUSTOMER_ID")
+                    .agg(F.count(F.lit(1)).alias("n"), F.try_sum("AMOUNT").alias("amount")))
     joined = customers.withColumn("domain", email_domain("EMAIL")).join(per_customer, "CUSTOMER_ID", "left")
     return (joined.groupBy("domain")
             .agg(F.count(F.lit(1)).alias("customers"),
-                 F.count("amount").alias("buyers"),
-                 F.coalesce(F.try_sum("amount"), _zero()).cast(NUMBER_SQL).alias("revenue")))
+                 F.count("n").alias("buyers"),
+                 F.when(F.count("n") == 0, _zero())
+                 .otherwise(merge_sums(F.when(F.col("n").isNotNull(), F.col("amount"))
+                                       .otherwise(_zero()))).cast(NUMBER_SQL).alias("revenue")))
 
 
 def monthly_revenue_rollup(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -253,7 +266,7 @@ def monthly_revenue_rollup(customers: DataFrame, orders: DataFrame) -> DataFrame
             .agg(F.count(F.lit(1)).alias("n"), F.try_sum("AMOUNT").alias("amount")))
     rolled = (base.rollup("COUNTRY", "month")
               .agg(F.try_sum("n").cast("bigint").alias("orders"),
-                   F.try_sum("amount").cast(NUMBER_SQL).alias("revenue"),
+                   merge_sums("amount").cast(NUMBER_SQL).alias("revenue"),
                    F.grouping_id().alias("_g")))
     level = F.when(F.col("_g") == 0, "month").when(F.col("_g") == 1, "country").otherwise("all")
     return rolled.select(level.alias("level"), "COUNTRY", "month", "orders", "revenue")
@@ -266,7 +279,7 @@ def revenue_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.try_sum("AMOUNT").alias("amount_part")))
     cubed = (base.cube("COUNTRY", "STATUS")
              .agg(F.try_sum("n").cast("bigint").alias("orders"),
-                  F.try_sum("amount_part").cast(NUMBER_SQL).alias("amount"),
+                  merge_sums("amount_part").cast(NUMBER_SQL).alias("amount"),
                   F.grouping("COUNTRY").alias("_gc"), F.grouping("STATUS").alias("_gs")))
     return cubed.select("COUNTRY", "STATUS", (F.col("_gc") == 1).alias("all_countries"),
                         (F.col("_gs") == 1).alias("all_statuses"), "orders", "amount")
@@ -351,7 +364,9 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: date = date(202
             .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last"))))
     n = base.count()
     scored = count_below(base, "frequency", "_f_below")
-    scored = count_below(scored, "monetary", "_m_below")
+    # An overflowed (NULL) monetary total ranks above every representable one.
+    scored = scored.withColumn("_m_key", F.coalesce(F.col("monetary").cast("double"), F.lit(float("inf"))))
+    scored = count_below(scored, "_m_key", "_m_below")
     scored = count_below(scored, "recency_days", "_r_below", descending=True)
 
     def score(c):

@@ -1,0 +1 @@
+SELECT * FROM cur_customers
