@@ -258,3 +258,58 @@ def shared_email_customers(spark: SparkSession, folder: str) -> DataFrame:
     links = (lines.select("CUSTOMER_ID", normalize_email("EMAIL").alias("mailbox"))
              .where(F.col("mailbox") != ""))
     return linked_groups(links, "CUSTOMER_ID", "mailbox")
+
+
+# ---------------------------------------------------------------- files, increments, generation
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated orders as a CSV folder and read them back, coerced, by header name."""
+    from stratalake.functions.coerce import coerce_date, coerce_number
+    from stratalake.schemas import ORDER_COLUMNS
+    from stratalake.sources.csv_files import read_csv, write_csv
+    curated = curate_orders(spark, folder)
+    path = f"{fresh_dir(spark, 'csv-export')}/orders"
+    write_csv(curated, path)
+    text = read_csv(spark, path, ORDER_COLUMNS)
+    return text.select(coerce_number("ORDER_ID").alias("ORDER_ID"),
+                       coerce_number("CUSTOMER_ID").alias("CUSTOMER_ID"),
+                       coerce_date("ORDER_DATE").alias("ORDER_DATE"),
+                       coerce_number("AMOUNT").alias("AMOUNT"), F.col("STATUS"))
+
+
+def incremental_load_orders(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+    """Load order files in scheduled runs, each new file exactly once, and read the raw table.
+
+    Runs see the files landed up to evenly spaced times across the landing
+    span, the last run sees everything.
+    """
+    landing = read_landing(spark, folder)
+    store = refresh.IncrementalOrderStore(fresh_dir(spark, "orders-incremental"))
+    span = (landing.batches.where(F.col("entity") == "orders")
+            .agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first())
+    if span.lo is not None:
+        for k in range(1, runs):
+            store.run(spark, landing, landed_until=span.lo + (span.hi - span.lo) * k / runs)
+    store.run(spark, landing)
+    return store.table(spark).drop("LOAD_TS")
+
+
+def _feed_count(spark: SparkSession, folder: str, entity: str) -> int:
+    return read_landing(spark, folder).lines(entity).count()
+
+
+def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic customers, as many as the landing zone has customer lines (seed 42, fixed date)."""
+    from datetime import date
+    from stratalake.sources import generate
+    return generate.generate_customers(spark, _feed_count(spark, folder, "customers"), seed=42,
+                                       as_of=date(2024, 12, 31))
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic orders, as many as the landing zone has order lines, over its customer count."""
+    from datetime import date
+    from stratalake.sources import generate
+    return generate.generate_orders(spark, _feed_count(spark, folder, "orders"),
+                                    _feed_count(spark, folder, "customers"), seed=42,
+                                    as_of=date(2024, 12, 31))
