@@ -313,3 +313,34 @@ def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
     return generate.generate_orders(spark, _feed_count(spark, folder, "orders"),
                                     _feed_count(spark, folder, "customers"), seed=42,
                                     as_of=date(2024, 12, 31))
+
+
+# ---------------------------------------------------------------- models
+
+def churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the churn classifier on labelled customers and score every current customer."""
+    from stratalake.plans import models
+    from stratalake.sources.landing import read_table
+    layers = Layers(spark, folder)
+    labels = read_table(spark, folder, "churn_labels")
+    return models.churn_model(spark, layers.current_customers(), layers.current_orders(), labels,
+                              fresh_dir(spark, "churn-model"))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from stratalake.plans import models
+    layers = Layers(spark, folder)
+    return models.customer_segments(layers.current_customers(), layers.current_orders())
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from stratalake.plans import models
+    layers = Layers(spark, folder)
+    return models.daily_revenue_forecast(layers.current_customers(), layers.current_orders())
+
+
+def customer_value_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    from stratalake.plans import models
+    layers = Layers(spark, folder)
+    return models.customer_value_prediction(spark, layers.current_customers(), layers.current_orders(),
+                                            fresh_dir(spark, "value-model"))
