@@ -43,7 +43,11 @@ class Layers:
 
 
 def _warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(root=fresh_dir(spark, "warehouse"))
+    """A warehouse of its own for one job run: a fresh folder and layer databases named after it."""
+    root = fresh_dir(spark, "warehouse")
+    tag = root.rsplit("-", 1)[-1]
+    return Warehouse(root=root, raw_db=f"raw_stage_{tag}", curated_db=f"curated_mart_{tag}",
+                     publish_db=f"publish_reporting_{tag}")
 
 
 # ---------------------------------------------------------------- validation and load
