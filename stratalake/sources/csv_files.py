@@ -18,7 +18,6 @@ WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
 }
 
 READ_OPTIONS = {
@@ -28,6 +27,8 @@ READ_OPTIONS = {
     "multiLine": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
+    # A marker no field holds: an unquoted empty field reads as NULL, a quoted one as "".
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
