@@ -14,24 +14,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGES = 64
+# Up to this many distinct values are ranked in a single task; more are split into ranges.
+SINGLE_TASK_VALUES = 200_000
 
 
 def count_below(df: DataFrame, value: str, out: str, ranges: int = RANGES,
-                descending: bool = False) -> DataFrame:
+                descending: bool = False, single_task_values: int = SINGLE_TASK_VALUES) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` whose ``value`` is strictly smaller.
 
     With ``descending`` it counts rows whose value is strictly larger.  Ties
-    share a count.  ``value`` must not be NULL.
+    share a count.  ``value`` must not be NULL.  The distinct values and their
+    counts are checkpointed once; when there are at most
+    ``single_task_values`` of them they are ranked in one task, otherwise in
+    ``ranges`` quantile ranges.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     key = F.col(value).cast("double")
     if descending:
         key = -key
-    counts = counts.withColumn("_key", key)
+    counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_key", key).checkpoint())
+    distinct = counts.count()
+    if distinct <= single_task_values:
+        ranges = 1
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(counts.approxQuantile("_key", probs, 0.001))) if ranges > 1 else []
     splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(counts)
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(counts)
+    else:
+        bucketed = counts.withColumn("_range", F.lit(0.0))
     ordered = F.col(value).desc() if descending else F.col(value).asc()
     # One row per range: small by construction, so it is broadcast.
     per_range = bucketed.groupBy("_range").agg(F.sum("_n").alias("_range_n"))

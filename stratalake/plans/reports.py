@@ -361,7 +361,7 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: date = date(202
                     .agg(F.max("ORDER_DATE").alias("last"), F.count(F.lit(1)).alias("frequency"),
                          F.try_sum("AMOUNT").alias("monetary")))
     base = (per_customer.join(customers.select("CUSTOMER_ID"), "CUSTOMER_ID", "left_semi")
-            .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last"))))
+            .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last")))).checkpoint()
     n = base.count()
     scored = count_below(base, "frequency", "_f_below")
     # An overflowed (NULL) monetary total ranks above every representable one.
