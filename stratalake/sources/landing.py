@@ -29,10 +29,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a line table over the session's cores when its files give fewer splits.
+
+    A landing table stored as one file with one row group is read by a single
+    task; coercing its lines is the costliest per-row work, so it is spread
+    first.  Tables stored as many files already give enough splits and are
+    read as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landing(spark: SparkSession, folder: str) -> Landing:
     """Open the landing tables stored as Parquet under ``folder``."""
     return Landing(
         batches=read_table(spark, folder, "feed_batches"),
-        customer_lines=read_table(spark, folder, FEED_TABLES["customers"]),
-        order_lines=read_table(spark, folder, FEED_TABLES["orders"]),
+        customer_lines=spread(read_table(spark, folder, FEED_TABLES["customers"])),
+        order_lines=spread(read_table(spark, folder, FEED_TABLES["orders"])),
     )
