@@ -64,19 +64,27 @@ def customer_country_stats(customers: DataFrame, orders: DataFrame) -> DataFrame
 # ----------------------------------------------------------------------- joins
 
 def customer_orders(customers: DataFrame, orders: DataFrame, status: bool = False) -> DataFrame:
-    """Every customer with each of its orders; customers without orders once, with NULLs."""
-    cols = ["CUSTOMER_ID", "FIRST_NAME", "LAST_NAME", "COUNTRY",
-            "ORDER_ID", "ORDER_DATE", "AMOUNT"] + (["STATUS"] if status else [])
-    c = customers.alias("c")
-    o = orders.alias("o")
-    joined = c.join(o, F.col("c.CUSTOMER_ID") == F.col("o.CUSTOMER_ID"), "left")
-    picks = [F.col("c.CUSTOMER_ID").alias("CUSTOMER_ID"), F.col("c.FIRST_NAME").alias("FIRST_NAME"),
-             F.col("c.LAST_NAME").alias("LAST_NAME"), F.col("c.COUNTRY").alias("COUNTRY"),
-             F.col("o.ORDER_ID").alias("ORDER_ID"), F.col("o.ORDER_DATE").alias("ORDER_DATE"),
-             F.col("o.AMOUNT").alias("AMOUNT")]
-    if status:
-        picks.append(F.col("o.STATUS").alias("STATUS"))
-    return joined.select(*picks).select(*cols)
+    """Every customer with each of its orders; customers without orders once, with NULLs.
+
+    This is customers LEFT JOIN orders on CUSTOMER_ID, written as an inner
+    join plus the customers that have no order.  In a left join the hot
+    customer's orders sit on the side that adaptive execution cannot split;
+    in the inner join it can split them across tasks, and the customers
+    without orders come from an anti-join against distinct customer ids,
+    which are combined map-side.  Duplicate customer rows and NULL keys
+    behave as in the left join.
+    """
+    c_cols = ["CUSTOMER_ID", "FIRST_NAME", "LAST_NAME", "COUNTRY"]
+    o_cols = ["ORDER_ID", "ORDER_DATE", "AMOUNT"] + (["STATUS"] if status else [])
+    c = customers.select(*c_cols).alias("c")
+    o = orders.select("CUSTOMER_ID", *o_cols).alias("o")
+    matched = c.join(o, F.col("c.CUSTOMER_ID") == F.col("o.CUSTOMER_ID"), "inner").select(
+        *[F.col(f"c.{x}").alias(x) for x in c_cols], *[F.col(f"o.{x}").alias(x) for x in o_cols])
+    buyers = orders.select("CUSTOMER_ID").distinct()
+    o_types = dict(orders.dtypes)
+    unmatched = customers.select(*c_cols).join(buyers, "CUSTOMER_ID", "left_anti").select(
+        *c_cols, *[F.lit(None).cast(o_types[x]).alias(x) for x in o_cols])
+    return matched.unionByName(unmatched)
 
 
 def current_customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -143,12 +143,21 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*order).write.insertInto(table, overwrite=False)
 
 
-# The published report: every curated customer with its curated orders.
+# The published report: every curated customer with its curated orders
+# (customers LEFT JOIN orders on CUSTOMER_ID).  It is written as the matched
+# pairs plus the customers without any order, so that adaptive execution can
+# split a customer with very many orders across tasks; the rows are the same.
 CUSTOMER_ORDERS_SQL = """
 SELECT c.CUSTOMER_ID, c.FIRST_NAME, c.LAST_NAME, c.COUNTRY,
        o.ORDER_ID, o.ORDER_DATE, o.AMOUNT
 FROM {customers} c
-LEFT JOIN {orders} o
+JOIN {orders} o
+  ON c.CUSTOMER_ID = o.CUSTOMER_ID
+UNION ALL
+SELECT c.CUSTOMER_ID, c.FIRST_NAME, c.LAST_NAME, c.COUNTRY,
+       CAST(NULL AS DECIMAL(38,0)), CAST(NULL AS DATE), CAST(NULL AS DECIMAL(38,0))
+FROM {customers} c
+LEFT ANTI JOIN (SELECT DISTINCT CUSTOMER_ID FROM {orders}) o
   ON c.CUSTOMER_ID = o.CUSTOMER_ID
 """
 
