@@ -348,3 +348,88 @@ def customer_value_prediction(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     return models.customer_value_prediction(spark, layers.current_customers(), layers.current_orders(),
                                             fresh_dir(spark, "value-model"))
+
+
+# ---------------------------------------------------------------- single steps of the load
+
+def order_number_coercion(spark: SparkSession, folder: str) -> DataFrame:
+    """Every number field of every order line: its delivered text and the coerced value."""
+    from stratalake.functions.coerce import coerce_number
+    lines = read_landing(spark, folder).order_lines
+    melted = lines.select("batch_id", "line_no", F.inline(F.array(*[
+        F.struct(F.lit(c.upper()).alias("column_name"), F.col(c).alias("text"))
+        for c in ("order_id", "customer_id", "amount")])))
+    return melted.withColumn("value", coerce_number("text"))
+
+
+def date_coercion(spark: SparkSession, folder: str) -> DataFrame:
+    """Every date field of every feed line: its delivered text and the coerced date."""
+    from stratalake.functions.coerce import coerce_date
+    landing = read_landing(spark, folder)
+    orders = landing.order_lines.select(F.lit("orders").alias("entity"), "batch_id", "line_no",
+                                        F.col("order_date").alias("text"))
+    customers = landing.customer_lines.select(F.lit("customers").alias("entity"), "batch_id", "line_no",
+                                              F.col("signup_date").alias("text"))
+    return orders.unionByName(customers).withColumn("value", coerce_date("text"))
+
+
+def load_time_stamps(spark: SparkSession, folder: str) -> DataFrame:
+    """After one raw order load: rows, rows with a load time and distinct load times."""
+    raw = load_orders_raw(spark, folder)
+    return raw.agg(F.count(F.lit(1)).alias("rows"), F.count("LOAD_TS").alias("stamped_rows"),
+                   F.countDistinct("LOAD_TS").alias("distinct_stamps"))
+
+
+def _landing_midpoint(landing: Landing, entity: str):
+    span = (landing.batches.where(F.col("entity") == entity)
+            .agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first())
+    return span.lo + (span.hi - span.lo) / 2 if span.lo is not None else None
+
+
+def reset_and_reload_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all order files, reset the raw table, load only the files of the first half of the span.
+
+    The reset empties the table, so the result holds the second load alone.
+    """
+    from stratalake.sources.catalog import append_rows, reset_raw_table
+    layers = Layers(spark, folder)
+    wh = _warehouse(spark)
+    ensure_layers(spark, wh)
+    table = reset_raw_table(spark, wh, "orders")
+    append_rows(ld.load_raw(layers.landing, "orders", layers.assessed), table)
+    reset_raw_table(spark, wh, "orders")
+    mid = _landing_midpoint(layers.landing, "orders")
+    early = layers.assessed.where(F.col("landed_at") <= F.lit(mid))
+    append_rows(ld.load_raw(layers.landing, "orders", early), table)
+    return spark.table(table).drop("LOAD_TS")
+
+
+def replace_curated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Store curated orders, replace them with the completed ones, then empty the raw source.
+
+    The stored copy keeps the second result: replacing a table swaps its rows,
+    and later changes to the source do not reach it.
+    """
+    from stratalake.functions.coerce import normalize_code
+    from stratalake.sources.catalog import reset_raw_table
+    layers = Layers(spark, folder)
+    wh = _warehouse(spark)
+    raw = refresh.load_raw_table(spark, layers.landing, wh, "orders", layers.assessed)
+    refresh.curate_table(spark, wh, "orders")
+    replace_table(spark, wh, wh.orders,
+                  refresh.curate(raw, "orders").where(normalize_code("STATUS") == "COMPLETED"))
+    reset_raw_table(spark, wh, "orders")
+    return spark.table(wh.orders)
+
+
+def view_after_order_replacement(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the view, then replace the curated orders with the current orders and read it.
+
+    The view is not redefined; it shows the replaced orders.
+    """
+    from stratalake.sources.catalog import publish_view, read_view
+    layers = Layers(spark, folder)
+    wh = _warehouse(spark)
+    refresh.full_refresh(spark, layers.landing, wh)
+    replace_table(spark, wh, wh.orders, layers.current_orders())
+    return read_view(spark, wh)
