@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ def curate(raw: DataFrame, entity: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def _write_all(writes: list) -> list[str]:
+    """Write several (rows, warehouse, table) versions as concurrent jobs; paths in order."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(write_version, df, wh, table) for df, wh, table in writes]
+        return [f.result() for f in futures]
+
+
 def full_refresh(spark: SparkSession, landing: Landing, wh: Warehouse) -> DataFrame:
     """Rebuild raw, quarantine, curated and published data from every landed file.
 
@@ -35,17 +43,15 @@ def full_refresh(spark: SparkSession, landing: Landing, wh: Warehouse) -> DataFr
     validation_path = write_version(assessed, wh, f"{wh.raw_db}.feed_validation")
     assessed = spark.read.parquet(validation_path)
 
-    raw_paths = {}
-    for entity in ("customers", "orders"):
-        raw_paths[entity] = write_version(load_raw(landing, entity, assessed), wh,
-                                          wh.customers_raw if entity == "customers" else wh.orders_raw)
-    quarantine_path = write_version(quarantine_bad_rows(landing, assessed), wh, wh.quarantine)
-
-    curated_paths = {}
-    for entity in ("customers", "orders"):
-        raw = spark.read.parquet(raw_paths[entity])
-        curated_paths[entity] = write_version(curate(raw, entity), wh,
-                                              wh.customers if entity == "customers" else wh.orders)
+    # Independent writes run as concurrent Spark jobs; nothing is repointed until all succeed.
+    raw_paths = dict(zip(("customers", "orders", "quarantine"), _write_all([
+        (load_raw(landing, "customers", assessed), wh, wh.customers_raw),
+        (load_raw(landing, "orders", assessed), wh, wh.orders_raw),
+        (quarantine_bad_rows(landing, assessed), wh, wh.quarantine)])))
+    quarantine_path = raw_paths.pop("quarantine")
+    curated_paths = dict(zip(("customers", "orders"), _write_all([
+        (curate(spark.read.parquet(raw_paths["customers"]), "customers"), wh, wh.customers),
+        (curate(spark.read.parquet(raw_paths["orders"]), "orders"), wh, wh.orders)])))
 
     point_table(spark, f"{wh.raw_db}.feed_validation", validation_path)
     point_table(spark, wh.customers_raw, raw_paths["customers"], RAW_DDL["customers"])
