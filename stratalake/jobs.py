@@ -427,7 +427,7 @@ def view_after_order_replacement(spark: SparkSession, folder: str) -> DataFrame:
 
     The view is not redefined; it shows the replaced orders.
     """
-    from stratalake.sources.catalog import publish_view, read_view
+    from stratalake.sources.catalog import read_view
     layers = Layers(spark, folder)
     wh = _warehouse(spark)
     refresh.full_refresh(spark, layers.landing, wh)

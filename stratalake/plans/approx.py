@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalake.plans.reports import completed, known_completed_with_country
+from stratalake.plans.reports import known_completed_with_country
 
 
 def approx_distinct_customers_by_day(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -54,6 +54,3 @@ def sample_orders_by_country(customers: DataFrame, orders: DataFrame, fraction:
     return (done.where(draw < F.lit(int(fraction * buckets)))
             .select("ORDER_ID", "CUSTOMER_ID", "COUNTRY", "ORDER_DATE", "AMOUNT"))
 
-
-__all__ = ["approx_distinct_customers_by_day", "approx_amount_quantiles", "approx_top_customers",
-           "sample_orders_by_country", "completed"]
