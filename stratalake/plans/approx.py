@@ -36,8 +36,8 @@ def approx_top_customers(orders: DataFrame, share: float = 0.00375) -> DataFrame
     large share of all orders adds one partial count per task.  The reported
     counts are exact, well within the allowed error.
     """
-    per_customer = orders.groupBy("CUSTOMER_ID").agg(F.count(F.lit(1)).alias("orders_est"))
-    total = orders.count()
+    per_customer = orders.groupBy("CUSTOMER_ID").agg(F.count(F.lit(1)).alias("orders_est")).checkpoint()
+    total = per_customer.agg(F.sum("orders_est")).first()[0] or 0
     return per_customer.where(F.col("orders_est") >= F.lit(share * total))
 
 
