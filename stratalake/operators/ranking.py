@@ -39,11 +39,13 @@ def count_below(df: DataFrame, value: str, out: str, ranges: int = RANGES,
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(counts.approxQuantile("_key", probs, 0.001))) if ranges > 1 else []
     splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
-    if len(splits) > 2:
-        bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(counts)
-    else:
-        bucketed = counts.withColumn("_range", F.lit(0.0))
     ordered = F.col(value).desc() if descending else F.col(value).asc()
+    if len(splits) <= 2:
+        # Few distinct values (checked above): rank them in one task.
+        whole = Window.orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = counts.select(value, F.coalesce(F.sum("_n").over(whole), F.lit(0)).alias(out))
+        return df.join(ranked, value)
+    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(counts)
     # One row per range: small by construction, so it is broadcast.
     per_range = bucketed.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
     offsets = per_range.withColumn(
