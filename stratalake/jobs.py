@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratalake.operators import current as cur
 from stratalake.operators import load as ld
-from stratalake.operators.validate import assess_batches, validate_feed_headers as _validate
+from stratalake.operators.validate import batch_verdicts, validate_feed_headers as _validate
 from stratalake.plans import refresh
 from stratalake.operators import history as hist
 from stratalake.plans import approx, reports
@@ -30,7 +30,7 @@ class Layers:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.landing: Landing = read_landing(spark, folder)
-        self.assessed = assess_batches(self.landing.batches)
+        self.assessed = batch_verdicts(self.landing.batches)
 
     def lines(self, entity: str, keep_text: bool = False) -> DataFrame:
         return ld.loaded_lines(self.landing, entity, self.assessed, keep_text=keep_text)

@@ -47,3 +47,21 @@ def validate_feed_headers(batches: DataFrame) -> DataFrame:
     return assess_batches(batches).select(
         "batch_id", "entity", "file_name", "missing_columns", "extra_columns",
         "first_delivery", "accepted")
+
+
+# Batch verdicts up to this many rows (one per delivered file) are broadcast to the lines.
+BROADCAST_BATCH_ROWS = 1_000_000
+
+
+def batch_verdicts(batches: DataFrame, max_broadcast_rows: int = BROADCAST_BATCH_ROWS) -> DataFrame:
+    """Assessed batches ready to join to feed lines, broadcast only when their size is checked.
+
+    The verdict table has one row per delivered file.  Its rows are counted
+    once; within ``max_broadcast_rows`` it is marked for broadcast, so lines
+    are joined without moving them.  Beyond that it is left to a shuffle join,
+    where adaptive execution splits the lines of an oversized file.
+    """
+    assessed = assess_batches(batches)
+    if assessed.count() <= max_broadcast_rows:
+        return F.broadcast(assessed)
+    return assessed

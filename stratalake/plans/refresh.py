@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stratalake.operators.load import (load_raw, loaded_lines, quarantine_bad_rows,
                                        quarantine_lines, stamp_load_time)
-from stratalake.operators.validate import assess_batches
+from stratalake.operators.validate import BROADCAST_BATCH_ROWS, assess_batches, batch_verdicts
 from stratalake.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, RAW_DDL
 from stratalake.sources.catalog import (Warehouse, ensure_layers, point_table, publish_view,
                                         read_view, write_version)
@@ -39,9 +39,11 @@ def full_refresh(spark: SparkSession, landing: Landing, wh: Warehouse) -> DataFr
     tables are replaced rather than appended to.
     """
     ensure_layers(spark, wh)
-    assessed = assess_batches(landing.batches)
-    validation_path = write_version(assessed, wh, f"{wh.raw_db}.feed_validation")
+    validation_path = write_version(assess_batches(landing.batches), wh, f"{wh.raw_db}.feed_validation")
+    # The stored verdicts are the lookup for every load below (one row per file, size checked).
     assessed = spark.read.parquet(validation_path)
+    if assessed.count() <= BROADCAST_BATCH_ROWS:
+        assessed = F.broadcast(assessed)
 
     # Independent writes run as concurrent Spark jobs; nothing is repointed until all succeed.
     raw_paths = dict(zip(("customers", "orders", "quarantine"), _write_all([
@@ -120,7 +122,7 @@ class IncrementalOrderStore:
         its rows are written but before it commits, as an interrupted run does.
         """
         run_id = "r" + uuid.uuid4().hex
-        assessed = assess_batches(landing.batches)
+        assessed = batch_verdicts(landing.batches)
         if landed_until is not None:
             assessed = assessed.where(F.col("landed_at") <= F.lit(landed_until))
         done = self.loaded_file_names(spark).select("file_name")
