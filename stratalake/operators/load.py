@@ -25,8 +25,9 @@ def typed_lines(lines: DataFrame, assessed_batches: DataFrame, entity: str) -> D
     Adds ``first_delivery``, ``accepted``, ``coerced`` (all fields coerce) and,
     for quarantine, ``bad_column``/``raw_value`` of the first failing field and
     whether any number failed.  ``<COL>_TEXT`` keeps each delivered value.
-    Joining the batch table is a lookup: the optimizer broadcasts it while it is
-    below the broadcast threshold and falls back to a shuffle join above it.
+    Joining the batch verdicts is a lookup: pass :func:`batch_verdicts` output
+    to broadcast them after a size check; otherwise the optimizer decides from
+    its size estimate.
     """
     batches = (assessed_batches.where(F.col("entity") == entity)
                .select("batch_id", "landed_at", "first_delivery", "accepted"))
