@@ -138,3 +138,13 @@ def test_view_scans_are_pruned(spark, data_root):
     from stratalake import jobs
     plan = _plan(jobs.published_view_by_country(spark, str(data_root / "sf0.001")))
     assert "EMAIL" not in plan and "SIGNUP_DATE" not in plan and "STATUS" not in plan
+
+
+def test_resent_files_compare_content(spark):
+    from stratalake.plans.feed_checks import resent_files
+    from stratalake.operators.validate import assess_batches
+    landing = _landing(spark)
+    got = {r.batch_id: (r.first_batch_id, r.line_count, r.same_content)
+           for r in resent_files(landing, assess_batches(landing.batches)).collect()}
+    # Batch 5 re-delivers o/2.csv with one changed line of three; batch 7 repeats an empty file.
+    assert got == {5: (2, 1, False), 7: (6, 0, True)}
