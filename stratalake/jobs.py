@@ -53,6 +53,7 @@ def _warehouse(spark: SparkSession) -> Warehouse:
 # ---------------------------------------------------------------- validation and load
 
 def validate_feed_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Header verdict per delivered file: missing and extra columns, first delivery, accepted."""
     return _validate(read_landing(spark, folder).batches)
 
 
@@ -81,6 +82,7 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw customer table, then store its business columns as the curated table."""
     layers = Layers(spark, folder)
     wh = _warehouse(spark)
     refresh.load_raw_table(spark, layers.landing, wh, "customers", layers.assessed)
@@ -88,6 +90,7 @@ def curate_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw order table, then store its business columns as the curated table."""
     layers = Layers(spark, folder)
     wh = _warehouse(spark)
     refresh.load_raw_table(spark, layers.landing, wh, "orders", layers.assessed)
@@ -95,6 +98,7 @@ def curate_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every layer from the landed files and return the published customer_orders view."""
     return refresh.full_refresh(spark, read_landing(spark, folder), _warehouse(spark))
 
 
@@ -195,24 +199,29 @@ approx_top_customers = _on_orders(approx.approx_top_customers)
 
 
 def country_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers per normalised country and status."""
     return reports.country_status_mix(Layers(spark, folder).current_customers())
 
 
 # ---------------------------------------------------------------- landing checks
 
 def exact_repeat_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines that arrived more than once within the same file, with their copy count."""
     return checks.exact_repeat_lines(read_landing(spark, folder))
 
 
 def feed_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed text column: rows, NULLs, blanks, values failing coercion, distinct values."""
     return checks.feed_value_profile(read_landing(spark, folder))
 
 
 def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed text column: rows, NULLs and a HyperLogLog estimate of distinct values."""
     return checks.approx_feed_profile(read_landing(spark, folder))
 
 
 def reconcile_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: announced, arrived, loaded and quarantined line counts."""
     layers = Layers(spark, folder)
     loaded = {e: layers.lines(e) for e in ("customers", "orders")}
     return checks.reconcile_batch_counts(layers.landing, layers.assessed, loaded,
@@ -220,35 +229,42 @@ def reconcile_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-delivered files with their first delivery and whether the content repeats it."""
     layers = Layers(spark, folder)
     return checks.resent_files(layers.landing, layers.assessed)
 
 
 def late_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose first line landed more than seven days after the order date."""
     return checks.late_orders(Layers(spark, folder).lines("orders"))
 
 
 def landing_lag_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted order file: how far its loaded orders lag behind its landing."""
     return checks.landing_lag_by_batch(Layers(spark, folder).lines("orders"))
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often orders move from one status to another across their versions."""
     return checks.order_status_transitions(Layers(spark, folder).lines("orders"))
 
 
 def customer_changes_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer file: customers it introduces, changes and repeats unchanged."""
     return checks.customer_changes_by_batch(Layers(spark, folder).lines("customers", keep_text=True))
 
 
 # ---------------------------------------------------------------- history
 
 def point_in_time_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current order with the customer version valid at the end of its order day."""
     layers = Layers(spark, folder)
     history = hist.customer_history_scd2(layers.lines("customers", keep_text=True))
     return hist.point_in_time_customer_orders(layers.current_orders(), history)
 
 
 def active_customers_by_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers per country at each month end of 2023-2024, by the version valid then."""
     layers = Layers(spark, folder)
     return hist.active_customers_by_month_end(
         hist.customer_history_scd2(layers.lines("customers", keep_text=True)))
@@ -332,18 +348,21 @@ def churn_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means segments of buying customers by recency, frequency and monetary value."""
     from stratalake.plans import models
     layers = Layers(spark, folder)
     return models.customer_segments(layers.current_customers(), layers.current_orders())
 
 
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue forecast per country for the 28 days after the last order date."""
     from stratalake.plans import models
     layers = Layers(spark, folder)
     return models.daily_revenue_forecast(layers.current_customers(), layers.current_orders())
 
 
 def customer_value_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted completed revenue per current customer over the next 90 days."""
     from stratalake.plans import models
     layers = Layers(spark, folder)
     return models.customer_value_prediction(spark, layers.current_customers(), layers.current_orders(),

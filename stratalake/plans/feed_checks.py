@@ -160,6 +160,7 @@ def late_orders(loaded_orders: DataFrame, days: int = 7) -> DataFrame:
 
 
 def landing_lag_by_batch(loaded_orders: DataFrame, late_after: int = 7) -> DataFrame:
+    """Per accepted order file: loaded rows, order date range, greatest lag and late rows."""
     lag = F.datediff(F.to_date("landed_at"), F.col("ORDER_DATE"))
     return (loaded_orders.withColumn("_lag", lag)
             .groupBy("batch_id", "landed_at")

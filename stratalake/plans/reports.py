@@ -92,17 +92,20 @@ def current_customer_orders(customers: DataFrame, orders: DataFrame) -> DataFram
 
 
 def orphan_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Current orders whose CUSTOMER_ID matches no current customer (numeric equality)."""
     return orders.join(customers.select("CUSTOMER_ID"), "CUSTOMER_ID", "left_anti").select(
         "ORDER_ID", "CUSTOMER_ID", "ORDER_DATE", "AMOUNT", "STATUS")
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Current customers with no current order of any status."""
     buyers = orders.select("CUSTOMER_ID").distinct()
     return customers.join(buyers, "CUSTOMER_ID", "left_anti").select(
         "CUSTOMER_ID", "FIRST_NAME", "LAST_NAME", "COUNTRY", "SIGNUP_DATE", "STATUS")
 
 
 def referential_integrity_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row: orders with and without a current customer, customers with and without orders."""
     per_customer = orders.groupBy("CUSTOMER_ID").agg(F.count(F.lit(1)).alias("n"))
     keys = customers.select("CUSTOMER_ID").withColumn("is_customer", F.lit(True))
     met = per_customer.join(keys, "CUSTOMER_ID", "full")
@@ -121,11 +124,13 @@ def referential_integrity_summary(customers: DataFrame, orders: DataFrame) -> Da
 # ----------------------------------------------------------------------- order reports
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
+    """Completed orders and revenue per ORDER_DATE, unknown customers included."""
     return (completed(orders).groupBy("ORDER_DATE")
             .agg(F.count(F.lit(1)).alias("orders"), F.try_sum("AMOUNT").alias("revenue")))
 
 
 def cancellation_rate_by_month(orders: DataFrame) -> DataFrame:
+    """Orders, cancelled, refunded and their share per order month."""
     return (orders.groupBy(month_start("ORDER_DATE").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count(F.when(F.col("STATUS") == "CANCELLED", 1)).alias("cancelled"),
@@ -134,6 +139,7 @@ def cancellation_rate_by_month(orders: DataFrame) -> DataFrame:
 
 
 def amount_range_violations(orders: DataFrame, low: int = 100, high: int = 5000) -> DataFrame:
+    """Current orders with an amount below ``low`` or above ``high``, labelled by side."""
     amount = F.col("AMOUNT")
     problem = F.when(amount < low, "below_range").when(amount > high, "above_range")
     return (orders.withColumn("problem", problem).where(F.col("problem").isNotNull())
@@ -141,6 +147,7 @@ def amount_range_violations(orders: DataFrame, low: int = 100, high: int = 5000)
 
 
 def amount_band_histogram(orders: DataFrame, width: int = 500) -> DataFrame:
+    """Completed orders and revenue per amount band of ``width`` (band start = floor to a multiple)."""
     band = (F.col("AMOUNT") - F.pmod(F.col("AMOUNT"), F.lit(width))).cast(NUMBER_SQL)
     return (completed(orders).groupBy(band.alias("band_start"))
             .agg(F.count(F.lit(1)).alias("orders"), F.try_sum("AMOUNT").alias("revenue")))
@@ -202,10 +209,12 @@ def purchase_episodes(orders: DataFrame, quiet_days: int = 30) -> DataFrame:
 # ----------------------------------------------------------------------- customer reports
 
 def country_status_mix(customers: DataFrame) -> DataFrame:
+    """Current customers per normalised (COUNTRY, STATUS)."""
     return customers.groupBy("COUNTRY", "STATUS").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per current customer: order and completed counts, completed revenue, first and last order date."""
     s = customer_country_stats(customers, orders)
     return s.select(
         "CUSTOMER_ID", "COUNTRY",
@@ -217,6 +226,7 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame
 
 
 def revenue_by_country(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Completed orders, buying customers, revenue and average amount per customer country."""
     per_customer = (completed(orders).groupBy("CUSTOMER_ID")
                     .agg(F.count(F.lit(1)).alias("n"), F.try_sum("AMOUNT").alias("amount")))
     joined = per_customer.join(customers.select("CUSTOMER_ID", "COUNTRY"), "CUSTOMER_ID")
@@ -228,6 +238,7 @@ def revenue_by_country(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per country: buyers, buyers with two or more completed orders, and their share."""
     per_customer = completed(orders).groupBy("CUSTOMER_ID").agg(F.count(F.lit(1)).alias("n"))
     joined = per_customer.join(customers.select("CUSTOMER_ID", "COUNTRY"), "CUSTOMER_ID")
     return (joined.groupBy("COUNTRY")
@@ -237,6 +248,7 @@ def repeat_purchase_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def first_order_latency(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Days from signup to the first completed order, per buying customer (negative if earlier)."""
     first = completed(orders).groupBy("CUSTOMER_ID").agg(F.min("ORDER_DATE").alias("first_order_date"))
     return (customers.join(first, "CUSTOMER_ID")
             .select("CUSTOMER_ID", "SIGNUP_DATE", "first_order_date",
@@ -244,6 +256,7 @@ def first_order_latency(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def signup_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers, buyers and completed revenue per signup month."""
     per_customer = (completed(orders).groupBy("CUSTOMER_ID")
                     .agg(F.count(F.lit(1)).alias("n"), F.try_sum("AMOUNT").alias("amount")))
     joined = customers.join(per_customer, "CUSTOMER_ID", "left")
@@ -256,6 +269,7 @@ def signup_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def email_domain_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers, buyers and completed revenue per mailbox domain (case-insensitive)."""
     per_customer = (completed(orders).groupBy("CUSTOMER_ID")
                     .agg(F.count(F.lit(1)).alias("n"), F.try_sum("AMOUNT").alias("amount")))
     joined = customers.withColumn("domain", email_domain("EMAIL")).join(per_customer, "CUSTOMER_ID", "left")
