@@ -288,8 +288,7 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     from stratalake.schemas import ORDER_COLUMNS
     from stratalake.sources.csv_files import read_csv, write_csv
     curated = curate_orders(spark, folder)
-    path = f"{fresh_dir(spark, 'csv-export')}/orders"
-    write_csv(curated, path)
+    path = write_csv(curated, fresh_dir(spark, "csv-export"))
     text = read_csv(spark, path, ORDER_COLUMNS)
     return text.select(coerce_number("ORDER_ID").alias("ORDER_ID"),
                        coerce_number("CUSTOMER_ID").alias("CUSTOMER_ID"),

@@ -1,5 +1,8 @@
 """CSV folders with a header: written losslessly, read back by header name.
 
+Each export goes to a new folder under the export root, so a new export
+takes the place of the earlier one for its readers without deleting it.
+
 Writing doubles inner quotes, keeps surrounding white space and quotes any
 field holding a comma, quote or line break.  An empty string is written as
 ``""`` and a NULL as nothing, so both survive the round trip.  Reading binds
@@ -9,6 +12,8 @@ and keeps every value as text for the caller to coerce.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +39,16 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of CSV part files with headers, replacing earlier output."""
+def write_csv(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new folder of CSV part files with headers under ``root``; return it.
+
+    The returned folder is the current export; earlier exports under ``root``
+    are left as they are.
+    """
+    path = f"{root.rstrip('/')}/export-{uuid.uuid4().hex}"
     out = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:

@@ -14,9 +14,10 @@ def test_csv_round_trip_keeps_every_value(spark):
     rows = [("1", 'a "q", b', "x"), ("2", "line\nbreak", " padded "), ("3", "", None),
             ("4", "NULL", "back\\slash"), ("5", 'x"y', "end\r")]
     df = spark.createDataFrame(rows, "ID string, TEXT string, NOTE string").repartition(3)
-    path = f"{fresh_dir(spark, 'csv-test')}/out"
-    write_csv(df, path)
-    write_csv(df, path)
+    root = fresh_dir(spark, "csv-test")
+    first = write_csv(df, root)
+    path = write_csv(df, root)
+    assert first != path
     back = read_csv(spark, path, ["NOTE", "ID", "TEXT"])
     assert back.columns == ["NOTE", "ID", "TEXT"]
     assert sorted(tuple(r) for r in back.select("ID", "TEXT", "NOTE").collect()) == sorted(rows)
