@@ -35,11 +35,16 @@ class Layers:
     def lines(self, entity: str, keep_text: bool = False) -> DataFrame:
         return ld.loaded_lines(self.landing, entity, self.assessed, keep_text=keep_text)
 
+    def typed(self, entity: str) -> DataFrame:
+        return ld.typed_lines(self.landing.lines(entity), self.assessed, entity)
+
     def current_customers(self) -> DataFrame:
-        return cur.upsert_customers(self.lines("customers"))
+        valid = F.col("accepted") & F.col("coerced")
+        return cur.upsert_customers(self.typed("customers"), valid=valid)
 
     def current_orders(self) -> DataFrame:
-        return cur.upsert_orders(self.lines("orders"))
+        valid = F.col("accepted") & F.col("coerced")
+        return cur.upsert_orders(self.typed("orders"), valid=valid)
 
 
 def _warehouse(spark: SparkSession) -> Warehouse:

@@ -148,3 +148,23 @@ def test_resent_files_compare_content(spark):
            for r in resent_files(landing, assess_batches(landing.batches)).collect()}
     # Batch 5 re-delivers o/2.csv with one changed line of three; batch 7 repeats an empty file.
     assert got == {5: (2, 1, False), 7: (6, 0, True)}
+
+
+def test_merge_of_typed_lines_equals_merge_of_loaded_lines(spark):
+    from pyspark.sql import functions as F
+    from stratalake.operators.current import upsert_customers, upsert_orders
+    from stratalake.operators.load import typed_lines
+    from stratalake.operators.validate import assess_batches
+    landing = _landing(spark)
+    assessed = assess_batches(landing.batches)
+    valid = F.col("accepted") & F.col("coerced")
+    for entity, upsert in (("orders", upsert_orders), ("customers", upsert_customers)):
+        typed = typed_lines(landing.lines(entity), assessed, entity)
+        via_typed = sorted(tuple(r) for r in upsert(typed, valid=valid).collect())
+        via_loaded = sorted(tuple(r) for r in upsert(loaded_lines(landing, entity, assessed)).collect())
+        assert via_typed == via_loaded
+    # Order 10's later line (batch 5, a re-delivery) is not accepted and must not win.
+    orders = {r.ORDER_ID: r for r in upsert_orders(typed_lines(landing.order_lines, assessed, "orders"),
+                                                    valid=valid).collect()}
+    assert orders[D(10)].AMOUNT == D(2346) and orders[D(10)].STATUS == "COMPLETED"
+    assert set(orders) == {D(10), D(13)}
