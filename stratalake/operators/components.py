@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratalake.session import shared_root
+
 
 def linked_groups(links: DataFrame, node: str, via: str) -> DataFrame:
     """Group ``node`` ids linked, directly or through others, by sharing a ``via`` value.
@@ -16,6 +18,7 @@ def linked_groups(links: DataFrame, node: str, via: str) -> DataFrame:
     stays one round deep.  A value shared by very many nodes is reduced on the
     map side by the minimum aggregation.
     """
+    shared_root(links.sparkSession)
     edges = links.select(node, via).where(F.col(via).isNotNull()).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     while True:

@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratalake.session import shared_root
+
 RANGES = 64
 # Up to this many distinct values are ranked in a single task; more are split into ranges.
 SINGLE_TASK_VALUES = 200_000
@@ -31,6 +33,7 @@ def count_below(df: DataFrame, value: str, out: str, ranges: int = RANGES,
     key = F.col(value).cast("double")
     if descending:
         key = -key
+    shared_root(df.sparkSession)
     counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_key", key).checkpoint())
     distinct = counts.count()

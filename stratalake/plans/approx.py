@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalake.plans.reports import known_completed_with_country
+from stratalake.session import shared_root
 
 
 def approx_distinct_customers_by_day(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -36,6 +37,7 @@ def approx_top_customers(orders: DataFrame, share: float = 0.00375) -> DataFrame
     large share of all orders adds one partial count per task.  The reported
     counts are exact, well within the allowed error.
     """
+    shared_root(orders.sparkSession)
     per_customer = orders.groupBy("CUSTOMER_ID").agg(F.count(F.lit(1)).alias("orders_est")).checkpoint()
     total = per_customer.agg(F.sum("orders_est")).first()[0] or 0
     return per_customer.where(F.col("orders_est") >= F.lit(share * total))

@@ -14,6 +14,7 @@ from stratalake.operators.validate import BROADCAST_BATCH_ROWS, assess_batches,
 from stratalake.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, RAW_DDL
 from stratalake.sources.catalog import (Warehouse, ensure_layers, point_table, publish_view,
                                         read_view, write_version)
+from stratalake.session import shared_root
 from stratalake.sources.landing import Landing
 
 
@@ -121,6 +122,7 @@ class IncrementalOrderStore:
         scheduled run sees them.  ``stop_before_commit`` ends the run after
         its rows are written but before it commits, as an interrupted run does.
         """
+        shared_root(spark)
         run_id = "r" + uuid.uuid4().hex
         assessed = batch_verdicts(landing.batches)
         if landed_until is not None:

@@ -19,6 +19,7 @@ from stratalake.functions.coerce import email_domain, month_start
 from stratalake.operators.ranking import count_below
 from stratalake.operators.sequence import id_range, running_totals, with_previous
 from stratalake.schemas import NUMBER_SQL
+from stratalake.session import shared_root
 
 COMPLETED = "COMPLETED"
 
@@ -379,6 +380,7 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: date = date(202
     A score is 1 + floor(5 * k / N) where k counts customers strictly worse;
     the counts come from a distributed rank, not a single-task window.
     """
+    shared_root(orders.sparkSession)
     per_customer = (completed(orders).groupBy("CUSTOMER_ID")
                     .agg(F.max("ORDER_DATE").alias("last"), F.count(F.lit(1)).alias("frequency"),
                          F.try_sum("AMOUNT").alias("monetary")))
