@@ -1,4 +1,4 @@
-"""Connected components of ids linked through shared attribute values."""
+"""Connected components of ids linked in pairs or through shared attribute values."""
 
 from __future__ import annotations
 
@@ -8,30 +8,45 @@ from pyspark.sql import functions as F
 from stratalake.session import shared_root
 
 
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """The component of every id that occurs in a pair of different ids.
+
+    Returns one row per id: ``node`` and ``component``, the smallest id that
+    can be reached from it.  Each round replaces the pairs by large stars and
+    then small stars around the lowest neighbour, so a chain of n ids needs a
+    number of rounds that grows with log n, not n.  Neighbours are only ever
+    reduced to their minimum, never collected.  Pairs with a NULL are ignored.
+    """
+    shared_root(edges.sparkSession)
+    stars = (edges.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint())
+    before = None
+    while True:
+        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
+            break
+        before = now
+        both = stars.union(stars.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        root = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(root, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(root))
+        stars = small.distinct().checkpoint()
+    roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
 def linked_groups(links: DataFrame, node: str, via: str) -> DataFrame:
     """Group ``node`` ids linked, directly or through others, by sharing a ``via`` value.
 
     Returns one row per node in a group of two or more: ``group_id`` (the
-    smallest node id of the group) and ``group_size``.  Labels spread by
-    minimum over the node-value graph until nothing changes; each round's
-    labels are checkpointed to the session's checkpoint folder so the lineage
-    stays one round deep.  A value shared by very many nodes is reduced on the
-    map side by the minimum aggregation.
+    smallest node id of the group) and ``group_size``.  A value shared by very
+    many nodes links each of them to its smallest node only.
     """
-    shared_root(links.sparkSession)
-    edges = links.select(node, via).where(F.col(via).isNotNull()).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    while True:
-        by_value = (edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vlabel")))
-        offered = edges.join(by_value, via).groupBy(node).agg(F.min("vlabel").alias("offer"))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint()
-        if updated.where(F.col("_moved")).limit(1).count() == 0:
-            labels = updated.drop("_moved")
-            break
-        labels = updated.drop("_moved")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes.where(F.col("group_size") >= 2), "label")
-            .select(node, F.col("label").alias("group_id"), F.col("group_size").cast("bigint")))
+    links = links.select(node, via).where(F.col(via).isNotNull())
+    hubs = links.groupBy(via).agg(F.min(node).alias("_hub"))
+    found = connected_components(links.join(hubs, via), node, "_hub")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return found.join(sizes, "component").select(
+        F.col("node").alias(node), F.col("component").alias("group_id"), F.col("group_size").cast("bigint"))
