@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 def training_rows(docs: DataFrame, labels: DataFrame, id: str, label: str, most: int) -> DataFrame:
     """Rows of ``docs`` for up to ``most`` ids of each ``label``, drawn by a hash of the id, with their label.
 
-    ``labels`` has the columns ``id`` and ``label``.  Only ids and labels are
-    ranked; the ids drawn are few (``most`` for each label), so they go to the
-    documents, which are not shuffled.
+    ``labels`` has the columns ``id`` and ``label``.  A first cut by hash, at
+    twice the wanted share of each label, leaves few ids to rank.  The ids drawn
+    (``most`` for each label) go to the documents, which are not shuffled.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(id), id)
-    drawn = (labels.select(id, label).where(F.col(id).isNotNull() & F.col(label).isNotNull())
-             .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most).drop("_place"))
+    known = labels.select(id, label).where(F.col(id).isNotNull() & F.col(label).isNotNull())
+    sizes = known.groupBy(label).agg(F.count(F.lit(1)).alias("_rows"))
+    place = F.pmod(F.xxhash64(id), F.lit(1 << 40)) / (1 << 40)
+    order = Window.partitionBy(label).orderBy(place, id)
+    drawn = (known.join(sizes, label).where(place * F.col("_rows") < 2 * most + 100)
+             .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most).select(id, label))
     return docs.join(F.broadcast(drawn), id)

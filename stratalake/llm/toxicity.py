@@ -69,7 +69,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
-                       toxic: str = "toxic", per_label: int = 1500, penalty: float = 1e-4,
+                       toxic: str = "toxic", per_label: int = 1000, penalty: float = 1e-4,
                        steps: int = 80) -> ToxicityModel:
     """Fit on at most ``per_label`` texts of either label (0 and 1), drawn by a hash of their ids.
 
