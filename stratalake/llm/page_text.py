@@ -161,8 +161,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", ou
     an address vote together.  All rows and other columns stay.
     """
     votes = (pages.select(host_of(url).alias("host"), _vote(page).alias("v")).where("v.path != ''")
-             .groupBy("host", "v.path").agg(F.sum("v.score").alias("score")))
-    winners = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")), "host-paths")
+             .groupBy("host", "v.path").agg(F.count(F.lit(1)).alias("pages"), F.sum("v.score").alias("score")))
+    winners = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("pages", "score", "path")).alias("path")),
+                     "host-paths")
     winners = winners.select(F.col("host").alias("_main_text_host"), F.col("path").alias("_main_text_path"))
     if winners.count() <= BROADCAST_HOSTS:
         winners = F.broadcast(winners)

@@ -52,11 +52,13 @@ class SecretModel:
         self.least = least
         self.place = np.full(128, len(ALPHABET))
         self.place[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
-        counts = np.full((2, len(ALPHABET) + 1, len(ALPHABET) + 1), 0.5)
+        counts = np.zeros((2, len(ALPHABET) + 1, len(ALPHABET) + 1))
         for text, is_random in samples:
-            pairs = self._pairs(text)
-            np.add.at(counts[int(is_random)], pairs, 1)
-        chains = np.log(counts / counts.sum(axis=2, keepdims=True))
+            np.add.at(counts[int(is_random)], self._pairs(text), 1)
+        # Characters seldom or never seen in a context fall back on their share over all contexts.
+        share = counts.sum(axis=1, keepdims=True) + 0.5
+        share /= share.sum(axis=2, keepdims=True)
+        chains = np.log((counts + 5 * share) / (counts.sum(axis=2, keepdims=True) + 5))
         self.ratio = chains[1] - chains[0]
 
     def _pairs(self, text: str) -> tuple[np.ndarray, np.ndarray]:
