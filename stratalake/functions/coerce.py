@@ -15,10 +15,10 @@ from stratalake.schemas import NUMBER_SQL
 EDGE_CHARS = " \t\r"
 
 # A whole or decimal number with optional sign and exponent ("1e3", "-2.5", "000123").
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # ISO calendar date text.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -38,7 +38,10 @@ def coerce_number(c) -> Column:
     digits all give NULL.
     """
     t = strip_edges(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(NUMBER_SQL))
+    # A negative exponent beyond the text's length leaves less than half: no need to expand the number.
+    shift = F.regexp_extract(t, r"[eE]-0*([0-9]+)\z", 1)
+    vanishes = (F.length(shift) > 9) | (F.coalesce(shift.try_cast("int"), F.lit(0)) > F.length(t))
+    return F.when(t.rlike(NUMBER_PATTERN), F.when(vanishes, F.lit(0).cast(NUMBER_SQL)).otherwise(t.try_cast(NUMBER_SQL)))
 
 
 def coerce_date(c) -> Column:

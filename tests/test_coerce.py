@@ -33,3 +33,9 @@ def test_codes_and_domains(spark):
     assert _one(spark, normalize_code, [" us", "in ", "", None]) == ["US", "IN", "", None]
     got = _one(spark, email_domain, ["a@MAILBOX.TEST ", "no-at", "x@", "a@b@Corp.test", None])
     assert got == ["mailbox.test", None, None, "corp.test", None]
+
+
+def test_numbers_with_line_breaks_and_vanishing_exponents(spark):
+    rows = {"12\n": None, "12\r": 12, "1e-999999999": 0, "5e-99999999999999": 0, "123e-2": 1, "15e-1": 2, "0e-40": 0}
+    df = spark.createDataFrame([(k,) for k in rows], "t string").select("t", coerce_number("t").alias("n"))
+    assert {r.t: None if r.n is None else int(r.n) for r in df.collect()} == rows
