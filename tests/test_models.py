@@ -25,8 +25,12 @@ def test_churn_model_holds_out_and_separates(spark, data_root):
     labels = read_table(spark, folder, "churn_labels")
     path = fresh_dir(spark, "churn-test")
     scores = models.churn_model(spark, layers.current_customers(), layers.current_orders(), labels, path)
+    # Another shuffle setting must not change a score.
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
     again = models.churn_model(spark, layers.current_customers(), layers.current_orders(), labels,
                                fresh_dir(spark, "churn-test"))
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
     first = {r.CUSTOMER_ID: r.churn_score for r in scores.collect()}
     assert first == {r.CUSTOMER_ID: r.churn_score for r in again.collect()}
     assert all(0.0 <= s <= 1.0 for s in first.values())
