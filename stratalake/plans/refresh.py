@@ -12,7 +12,7 @@ from stratalake.operators.load import (load_raw, loaded_lines, quarantine_bad_ro
                                        quarantine_lines, stamp_load_time)
 from stratalake.operators.validate import BROADCAST_BATCH_ROWS, assess_batches, batch_verdicts
 from stratalake.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, RAW_DDL
-from stratalake.sources.catalog import (Warehouse, ensure_layers, point_table, publish_view,
+from stratalake.sources.catalog import (Warehouse, ensure_layers, point_table, point_tables, publish_view,
                                         read_view, write_version)
 from stratalake.session import shared_root
 from stratalake.sources.landing import Landing
@@ -56,13 +56,13 @@ def full_refresh(spark: SparkSession, landing: Landing, wh: Warehouse) -> DataFr
         (curate(spark.read.parquet(raw_paths["customers"]), "customers"), wh, wh.customers),
         (curate(spark.read.parquet(raw_paths["orders"]), "orders"), wh, wh.orders)])))
 
-    point_table(spark, f"{wh.raw_db}.feed_validation", validation_path)
-    point_table(spark, wh.customers_raw, raw_paths["customers"], RAW_DDL["customers"])
-    point_table(spark, wh.orders_raw, raw_paths["orders"], RAW_DDL["orders"])
-    point_table(spark, wh.quarantine, quarantine_path)
-    point_table(spark, wh.customers, curated_paths["customers"])
-    point_table(spark, wh.orders, curated_paths["orders"])
-    publish_view(spark, wh)
+    point_tables(spark, [
+        (f"{wh.raw_db}.feed_validation", validation_path, None),
+        (wh.customers_raw, raw_paths["customers"], RAW_DDL["customers"]),
+        (wh.orders_raw, raw_paths["orders"], RAW_DDL["orders"]),
+        (wh.quarantine, quarantine_path, None),
+        (wh.customers, curated_paths["customers"], None),
+        (wh.orders, curated_paths["orders"], None)], lambda: publish_view(spark, wh))
     return read_view(spark, wh)
 
 

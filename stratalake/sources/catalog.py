@@ -11,6 +11,7 @@ that still hold them; nothing here deletes data.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,32 @@ def point_table(spark: SparkSession, table: str, location: str, ddl: str | None
         spark.sql(f"CREATE TABLE {table}{cols} USING parquet LOCATION '{location}'")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Where the data of a table lies."""
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return about.first()["data_type"]
+
+
+def point_tables(spark: SparkSession, moves: list[tuple[str, str, str | None]], publish: Callable[[], object]) -> None:
+    """Point several tables (table, location, column list) at new data and run ``publish``, or change nothing.
+
+    If any step fails, tables that had moved point at their earlier data again before the error is raised.
+    """
+    earlier = {table: table_location(spark, table) for table, _, _ in moves if table_exists(spark, table)}
+    moved = []
+    try:
+        for table, location, ddl in moves:
+            moved.append(table)
+            point_table(spark, table, location, ddl)
+        publish()
+    except BaseException:
+        for table in moved:
+            if table in earlier:
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{earlier[table]}'")
+                spark.catalog.refreshTable(table)
+        raise
+
+
 def write_version(df: DataFrame, wh: Warehouse, table: str) -> str:
     """Write rows to a new version folder of ``table`` and return its path."""
     path = wh.version_path(table)

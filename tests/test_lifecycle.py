@@ -9,6 +9,7 @@ from stratalake.operators.load import loaded_lines
 from stratalake.plans import refresh
 from stratalake.plans.current_tables import merge_into_current
 from stratalake.session import fresh_dir
+from stratalake.sources import catalog
 from stratalake.sources.catalog import Warehouse, publish_view, read_view, replace_table
 from stratalake.sources.landing import Landing, read_landing
 
@@ -86,3 +87,29 @@ def test_incremental_loads_survive_a_stop(spark, data_root):
     expected = sorted(tuple(r) for r in loaded_lines(landing, "orders")
                       .select("ORDER_ID", "CUSTOMER_ID", "ORDER_DATE", "AMOUNT", "STATUS").collect())
     assert got == expected
+
+
+def test_refresh_that_fails_between_catalog_steps_changes_nothing(spark, data_root, monkeypatch):
+    landing = read_landing(spark, str(data_root / "sf0.001"))
+    wh = _wh(spark)
+    before = _rows(refresh.full_refresh(spark, landing, wh))
+    smaller = Landing(landing.batches, landing.customer_lines.limit(40), landing.order_lines.limit(50))
+    step = catalog.point_table
+    for failing in (2, 5, 6, 7):
+        calls = []
+
+        def point(*args, failing=failing, calls=calls):
+            calls.append(args)
+            if len(calls) == failing:
+                raise RuntimeError("catalog unreachable")
+            step(*args)
+
+        def publish(*args, failing=failing):
+            raise RuntimeError("catalog unreachable")
+
+        monkeypatch.setattr(catalog, "point_table", point)
+        if failing == 7:
+            monkeypatch.setattr(refresh, "publish_view", publish)
+        with pytest.raises(RuntimeError):
+            refresh.full_refresh(spark, smaller, wh)
+        assert _rows(read_view(spark, wh)) == before
