@@ -4,8 +4,9 @@ Each export goes to a new folder under the export root, so a new export
 takes the place of the earlier one for its readers without deleting it.
 
 Writing doubles inner quotes, keeps surrounding white space and quotes any
-field holding a comma, quote or line break.  An empty string is written as
-``""`` and a NULL as nothing, so both survive the round trip.  Reading binds
+field holding a comma, quote or line break.  A NULL is written as ``\\N``, and a
+text that looks like that mark gets one more backslash, so every value survives
+the round trip.  Empty fields, quoted or not, read as the empty string.  Reading binds
 columns by header name (order free, case-insensitive, extra columns ignored)
 and keeps every value as text for the caller to coerce.
 """
@@ -32,13 +33,17 @@ READ_OPTIONS = {
     "multiLine": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
-    # A marker no field holds: an unquoted empty field reads as NULL, a quoted one as "".
+    # A marker no field holds, so that text such as NULL stays text.
     "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+NULL_MARK = "\\N"
+LIKE_NULL_MARK = r"^\\+N\z"
+
+
 def write_csv(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new folder of CSV part files with headers under ``root``; return it.
 
@@ -46,7 +51,9 @@ def write_csv(df: DataFrame, root: str) -> str:
     are left as they are.
     """
     path = f"{root.rstrip('/')}/export-{uuid.uuid4().hex}"
-    out = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+    texts = {c: F.col(c).cast("string") for c in df.columns}
+    out = df.select([F.when(t.isNull(), NULL_MARK).when(t.rlike(LIKE_NULL_MARK), F.concat(F.lit("\\"), t)).otherwise(t)
+                     .alias(c) for c, t in texts.items()])
     out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
 
@@ -63,4 +70,6 @@ def read_csv(spark: SparkSession, path: str, columns: list[str], multiline: bool
     missing = [c for c in columns if c.upper() not in by_upper]
     if missing:
         raise ValueError(f"CSV at {path} lacks required columns {missing}")
-    return raw.select([F.col(f"`{by_upper[c.upper()]}`").alias(c) for c in columns])
+    texts = {c: F.coalesce(F.col(f"`{by_upper[c.upper()]}`"), F.lit("")) for c in columns}
+    return raw.select([F.when(t.rlike(LIKE_NULL_MARK), F.when(t != NULL_MARK, F.substring(t, 2, 2 ** 31 - 1))).otherwise(t)
+                       .alias(c) for c, t in texts.items()])

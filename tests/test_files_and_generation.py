@@ -12,7 +12,7 @@ from stratalake.sources.csv_files import read_csv, write_csv
 def test_csv_round_trip_keeps_every_value(spark):
     # Made-up text with quotes, commas, line breaks, spaces, empty and missing values.
     rows = [("1", 'a "q", b', "x"), ("2", "line\nbreak", " padded "), ("3", "", None),
-            ("4", "NULL", "back\\slash"), ("5", 'x"y', "end\r")]
+            ("4", "NULL", "back\\slash"), ("5", 'x"y', "end\r"), ("6", "\\N", "\\\\N")]
     df = spark.createDataFrame(rows, "ID string, TEXT string, NOTE string").repartition(3)
     root = fresh_dir(spark, "csv-test")
     first = write_csv(df, root)
@@ -52,3 +52,9 @@ def test_generated_rows_do_not_depend_on_partitioning(spark):
     c = generate.generate_customers(spark, 300, seed=7).collect()
     assert {r.COUNTRY for r in c} == {"US", "IN", "UK"}
     assert c[0].EMAIL == "user1@mail.com" and c[0].FIRST_NAME == "First1"
+
+
+def test_csv_empty_fields_read_as_empty_strings(spark):
+    path = f"{fresh_dir(spark, 'csv-test')}/empty"
+    spark.createDataFrame([("A,B,C",), ('1,,""',)], "value string").coalesce(1).write.text(path)
+    assert [tuple(r) for r in read_csv(spark, path, ["A", "B", "C"]).collect()] == [("1", "", "")]
