@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalake.functions.coerce import coerce_date, coerce_number, normalize_code, trim_space
@@ -89,15 +89,16 @@ def approx_feed_profile(landing: Landing, rsd: float = 0.01) -> DataFrame:
 def reconcile_batch_counts(landing: Landing, assessed: DataFrame, loaded: dict[str, DataFrame],
                            quarantined: DataFrame) -> DataFrame:
     """Announced, arrived, loaded and quarantined line counts per delivered file."""
-    arrived = (landing.customer_lines.select("batch_id").unionByName(landing.order_lines.select("batch_id"))
-               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("line_count")))
-    # A batch id belongs to one entity, so lines of the other feed never match it.
-    loaded_n = (loaded["customers"].select("batch_id").unionByName(loaded["orders"].select("batch_id"))
-                .groupBy("batch_id").agg(F.count(F.lit(1)).alias("loaded_rows")))
-    quarantined_n = quarantined.groupBy("batch_id").agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    def of_both(customers: DataFrame, orders: DataFrame) -> DataFrame:
+        return (customers.select(F.lit("customers").alias("entity"), "batch_id")
+                .unionByName(orders.select(F.lit("orders").alias("entity"), "batch_id")).groupBy("entity", "batch_id"))
+
+    arrived = of_both(landing.customer_lines, landing.order_lines).agg(F.count(F.lit(1)).alias("line_count"))
+    loaded_n = of_both(loaded["customers"], loaded["orders"]).agg(F.count(F.lit(1)).alias("loaded_rows"))
+    quarantined_n = quarantined.groupBy("entity", "batch_id").agg(F.count(F.lit(1)).alias("quarantined_rows"))
     b = assessed.select("batch_id", "entity", "declared_rows")
-    joined = (b.join(arrived, "batch_id", "left").join(loaded_n, "batch_id", "left")
-              .join(quarantined_n, "batch_id", "left"))
+    file = ["entity", "batch_id"]
+    joined = b.join(arrived, file, "left").join(loaded_n, file, "left").join(quarantined_n, file, "left")
     line_count = F.coalesce("line_count", F.lit(0)).cast("bigint")
     outcome = (F.when(F.col("declared_rows").isNull(), "undeclared")
                .when(F.col("declared_rows") == line_count, "match").otherwise("mismatch"))
@@ -176,7 +177,8 @@ def order_status_transitions(loaded_orders: DataFrame) -> DataFrame:
     order; equal statuses in a row collapse, so each change is one transition.
     """
     lines = loaded_orders.withColumn("_status", normalize_code("STATUS"))
-    prev = with_previous(lines, ["ORDER_ID"], ["landed_at", "batch_id"], ["line_no"], ["_status"])
+    order = Window.partitionBy("ORDER_ID").orderBy("landed_at", "batch_id", "line_no")
+    prev = lines.select("_status", F.lag(F.struct("_status")).over(order).alias("_prev"))
     moves = prev.where(F.col("_prev").isNotNull()
                        & ~F.col("_prev._status").eqNullSafe(F.col("_status")))
     return (moves.groupBy(F.col("_prev._status").alias("from_status"), F.col("_status").alias("to_status"))
@@ -193,7 +195,6 @@ def customer_changes_by_batch(loaded_customers: DataFrame) -> DataFrame:
     texts = [f"{c}_TEXT" for c in CUSTOMER_COLUMNS[1:]]
     per_file = (loaded_customers.groupBy("CUSTOMER_ID", "batch_id", "landed_at")
                 .agg(F.max_by(F.struct(*texts), F.col("line_no")).alias("_v")))
-    from pyspark.sql import Window
     w = Window.partitionBy("CUSTOMER_ID").orderBy("landed_at", "batch_id")
     cmp = per_file.withColumn("_before", F.lag("_v").over(w))
     same = F.lit(True)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalake.functions.coerce import email_domain, month_start
@@ -308,15 +308,39 @@ def revenue_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
                         (F.col("_gs") == 1).alias("all_statuses"), "orders", "amount")
 
 
+HALF = 10 ** 18
+
+
+def exact_revenue(completed_orders: DataFrame) -> DataFrame:
+    """Completed revenue per CUSTOMER_ID: ``revenue``, NULL beyond 38 digits, and ``exact``, which never overflows.
+
+    ``exact`` holds the total in two parts (units of 10**18, and the rest from 0 up), so it sorts like the total.
+    """
+    half = F.lit(HALF).cast("decimal(19,0)")
+    low = F.pmod("AMOUNT", half).cast("decimal(19,0)")
+    high = F.floor((F.col("AMOUNT") - low) / half).cast("decimal(22,0)")
+    sums = completed_orders.groupBy("CUSTOMER_ID").agg(
+        F.try_sum("AMOUNT").alias("revenue"), F.sum(high).alias("_high"), F.sum(low).alias("_low"))
+    rest = F.pmod("_low", half)
+    carried = F.floor((F.col("_low") - rest) / half)
+    return sums.select("CUSTOMER_ID", "revenue", F.struct(
+        (F.col("_high") + carried).cast("decimal(38,0)").alias("high"), rest.cast("decimal(19,0)").alias("low")).alias("exact"))
+
+
+def _positive(exact: str) -> Column:
+    return (F.col(f"{exact}.high") > 0) | ((F.col(f"{exact}.high") == 0) & (F.col(f"{exact}.low") > 0))
+
+
 def top_customers_by_revenue(customers: DataFrame, orders: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` customers by completed revenue (ties: smaller id first).
 
+    Totals beyond 38 digits rank by their exact value and show a NULL revenue.
     ``orderBy(...).limit`` keeps only ``top`` rows per task before merging.
     """
-    per_customer = completed(orders).groupBy("CUSTOMER_ID").agg(F.try_sum("AMOUNT").alias("revenue"))
-    ranked = (customers.join(per_customer.where(F.col("revenue") > 0), "CUSTOMER_ID")
-              .orderBy(F.col("revenue").desc(), F.col("CUSTOMER_ID").asc()).limit(top))
-    w = Window.orderBy(F.col("revenue").desc(), F.col("CUSTOMER_ID").asc())
+    per_customer = exact_revenue(completed(orders)).where(_positive("exact"))
+    ranked = (customers.join(per_customer, "CUSTOMER_ID")
+              .orderBy(F.col("exact").desc(), F.col("CUSTOMER_ID").asc()).limit(top))
+    w = Window.orderBy(F.col("exact").desc(), F.col("CUSTOMER_ID").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "CUSTOMER_ID",
                          "FIRST_NAME", "LAST_NAME", "COUNTRY",
                          F.col("revenue").cast(NUMBER_SQL).alias("revenue"))
@@ -328,10 +352,9 @@ def top_customers_per_country(customers: DataFrame, orders: DataFrame, top: int
     The rank filter lets Spark cut each group to ``top`` rows before the
     shuffle, so a country holding most customers does not flood one task.
     """
-    per_customer = completed(orders).groupBy("CUSTOMER_ID").agg(F.try_sum("AMOUNT").alias("revenue"))
-    joined = customers.select("CUSTOMER_ID", "COUNTRY").join(
-        per_customer.where(F.col("revenue") > 0), "CUSTOMER_ID")
-    w = Window.partitionBy("COUNTRY").orderBy(F.col("revenue").desc(), F.col("CUSTOMER_ID").asc())
+    per_customer = exact_revenue(completed(orders)).where(_positive("exact"))
+    joined = customers.select("CUSTOMER_ID", "COUNTRY").join(per_customer, "CUSTOMER_ID")
+    w = Window.partitionBy("COUNTRY").orderBy(F.col("exact").desc(), F.col("CUSTOMER_ID").asc())
     return (joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("COUNTRY", F.col("rank").cast("int").alias("rank"), "CUSTOMER_ID",
                     F.col("revenue").cast(NUMBER_SQL).alias("revenue")))
