@@ -17,6 +17,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, id: str, label: str, most:
     sizes = known.groupBy(label).agg(F.count(F.lit(1)).alias("_rows"))
     place = F.pmod(F.xxhash64(id), F.lit(1 << 40)) / (1 << 40)
     order = Window.partitionBy(label).orderBy(place, id)
-    drawn = (known.join(sizes, label).where(place * F.col("_rows") < 2 * most + 100)
+    # One row for each label: the caller's model holds every label anyway.
+    drawn = (known.join(F.broadcast(sizes), label).where(place * F.col("_rows") < 2 * most + 100)
              .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most).select(id, label))
     return docs.join(F.broadcast(drawn), id)
