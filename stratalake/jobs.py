@@ -8,6 +8,8 @@ session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +18,22 @@ from stratalake.operators import load as ld
 from stratalake.operators.validate import batch_verdicts, validate_feed_headers as _validate
 from stratalake.plans import refresh
 from stratalake.operators import history as hist
-from stratalake.plans import approx, reports
+from stratalake.plans import approx, reports, revisions, upkeep
 from stratalake.plans import feed_checks as checks
+from stratalake.plans.current_tables import merge_into_current
+from stratalake.plans.history_tables import maintain_history
 from stratalake.session import fresh_dir
 from stratalake.sources.catalog import (Warehouse, ensure_layers, point_table, replace_table,
                                         write_version)
-from stratalake.sources.landing import Landing, read_landing
+from stratalake.sources.landing import Landing, read_landing, read_table
 
 
 class Layers:
     """Lazily built layers over one landing zone, shared by the jobs below."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, landing: Landing | None = None):
         self.spark = spark
-        self.landing: Landing = read_landing(spark, folder)
+        self.landing: Landing = landing or read_landing(spark, folder)
         self.assessed = batch_verdicts(self.landing.batches)
 
     def lines(self, entity: str, keep_text: bool = False) -> DataFrame:
@@ -118,7 +122,6 @@ def published_view_by_country(spark: SparkSession, folder: str, country: str = "
 
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all customer lines into the stored current customer table."""
-    from stratalake.plans.current_tables import merge_into_current
     layers = Layers(spark, folder)
     wh = _warehouse(spark)
     return merge_into_current(spark, wh, "customers", layers.lines("customers"))
@@ -126,7 +129,6 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all order lines into the stored current order table."""
-    from stratalake.plans.current_tables import merge_into_current
     layers = Layers(spark, folder)
     wh = _warehouse(spark)
     return merge_into_current(spark, wh, "orders", layers.lines("orders"))
@@ -144,7 +146,6 @@ def current_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Build the customer history file by file in landing order and return it."""
-    from stratalake.plans.history_tables import maintain_history
     layers = Layers(spark, folder)
     span = (layers.landing.batches.where(F.col("entity") == "customers")
             .agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first())
@@ -199,6 +200,7 @@ rolling_7day_revenue = _on_orders(reports.rolling_7day_revenue)
 customer_running_total = _on_orders(reports.customer_running_total)
 order_gap_days = _on_orders(reports.order_gap_days)
 purchase_episodes = _on_orders(reports.purchase_episodes)
+order_amount_outliers = _on_orders(reports.order_amount_outliers)
 approx_distinct_customers_by_day = _on_orders(approx.approx_distinct_customers_by_day)
 approx_top_customers = _on_orders(approx.approx_top_customers)
 
@@ -244,6 +246,12 @@ def late_orders(spark: SparkSession, folder: str) -> DataFrame:
     return checks.late_orders(Layers(spark, folder).lines("orders"))
 
 
+def late_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Order files that brought orders more than seven days late, ranked per source."""
+    layers = Layers(spark, folder)
+    return checks.late_file_alerts(layers.lines("orders"), layers.landing.batches)
+
+
 def landing_lag_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted order file: how far its loaded orders lag behind its landing."""
     return checks.landing_lag_by_batch(Layers(spark, folder).lines("orders"))
@@ -285,6 +293,58 @@ def shared_email_customers(spark: SparkSession, folder: str) -> DataFrame:
     return linked_groups(links, "CUSTOMER_ID", "mailbox")
 
 
+# ---------------------------------------------------------------- revisions and upkeep
+
+def published_changes(spark: SparkSession, folder: str, since: date = date(2024, 1, 1)) -> DataFrame:
+    """Rows of the current customer orders added, removed or changed by files landed since a day."""
+    landing = read_landing(spark, folder)
+
+    def state(batches: DataFrame) -> DataFrame:
+        layers = Layers(spark, folder, Landing(batches, landing.customer_lines, landing.order_lines))
+        return reports.current_customer_orders(layers.current_customers(), layers.current_orders())
+
+    earlier = landing.batches.where(F.col("landed_at") < F.lit(since).cast("timestamp_ntz"))
+    return revisions.published_changes(state(earlier), state(landing.batches))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order month's completed revenue as known at every later month's close."""
+    return revisions.revenue_restatement(Layers(spark, folder).lines("orders"))
+
+
+def customer_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids and store accounts of one person, ranked as candidates for merging."""
+    customers = Layers(spark, folder).current_customers()
+    accounts = read_table(spark, folder, "store_accounts")
+    return upkeep.customer_merge_candidates(upkeep.with_store_accounts(customers, accounts))
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the current tables, merge customers with several ids in them, and return the customers."""
+    layers, wh = Layers(spark, folder), _warehouse(spark)
+    for entity in ("customers", "orders"):
+        merge_into_current(spark, wh, entity, layers.lines(entity))
+    return upkeep.merge_duplicate_customers(spark, wh, read_table(spark, folder, "store_accounts"))
+
+
+def purge_inactive_customers(spark: SparkSession, folder: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+    """Build all customer tables, purge inactive customers' personal data in them, and return the raw table."""
+    layers, wh = Layers(spark, folder), _warehouse(spark)
+    refresh.full_refresh(spark, layers.landing, wh)
+    for entity in ("customers", "orders"):
+        merge_into_current(spark, wh, entity, layers.lines(entity))
+    maintain_history(spark, wh, layers.lines("customers", keep_text=True))
+    return upkeep.purge_inactive_customers(spark, wh, cutoff)
+
+
+def repair_quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load orders and quarantine, then move the rejected lines whose meaning is plain to the orders."""
+    layers, wh = Layers(spark, folder), _warehouse(spark)
+    refresh.load_raw_table(spark, layers.landing, wh, "orders", layers.assessed)
+    replace_table(spark, wh, wh.quarantine, ld.quarantine_bad_rows(layers.landing, layers.assessed))
+    return upkeep.repair_quarantined_orders(spark, wh, layers.landing, layers.assessed)
+
+
 # ---------------------------------------------------------------- files, increments, generation
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +384,6 @@ def _feed_count(spark: SparkSession, folder: str, entity: str) -> int:
 
 def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Synthetic customers, as many as the landing zone has customer lines (seed 42, fixed date)."""
-    from datetime import date
     from stratalake.sources import generate
     return generate.generate_customers(spark, _feed_count(spark, folder, "customers"), seed=42,
                                        as_of=date(2024, 12, 31))
@@ -332,7 +391,6 @@ def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Synthetic orders, as many as the landing zone has order lines, over its customer count."""
-    from datetime import date
     from stratalake.sources import generate
     return generate.generate_orders(spark, _feed_count(spark, folder, "orders"),
                                     _feed_count(spark, folder, "customers"), seed=42,
@@ -344,7 +402,6 @@ def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
 def churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the churn classifier on labelled customers and score every current customer."""
     from stratalake.plans import models
-    from stratalake.sources.landing import read_table
     layers = Layers(spark, folder)
     labels = read_table(spark, folder, "churn_labels")
     return models.churn_model(spark, layers.current_customers(), layers.current_orders(), labels,

@@ -10,7 +10,7 @@ offset of all earlier ranges.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratalake.session import shared_root
@@ -61,3 +61,21 @@ def count_below(df: DataFrame, value: str, out: str, ranges: int = RANGES,
               .join(F.broadcast(offsets.select("_range", "_offset")), "_range")
               .select(value, (F.col("_before") + F.col("_offset")).alias(out)))
     return df.join(ranked, value)
+
+
+def numbered(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Add ``out``: 1, 2, ... without gaps in ``order``, which must leave no ties.
+
+    Rows are sorted into ranges, numbered within each, and moved up by the
+    rows of all earlier ranges (one broadcast row per partition of the sort).
+    """
+    shared_root(df.sparkSession)
+    # The high bits of the increasing id name the partition, the low 33 bits the row within it.
+    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_place", 33).alias("_part")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    row = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.withColumn("_part", F.shiftright("_place", 33)).join(F.broadcast(offsets), "_part")
+            .withColumn(out, row + F.col("_offset") + 1).drop("_place", "_part", "_offset"))

@@ -160,6 +160,30 @@ def late_orders(loaded_orders: DataFrame, days: int = 7) -> DataFrame:
             .where(F.col("days_late") > days))
 
 
+def late_file_alerts(loaded_orders: DataFrame, batches: DataFrame, days: int = 7) -> DataFrame:
+    """Order files with orders that first arrived more than ``days`` late, ranked within their source.
+
+    An order belongs to the file that brought its first line.  The source is
+    the first part of the file's name.
+    """
+    first = loaded_orders.groupBy("ORDER_ID").agg(
+        F.min_by(F.struct("ORDER_DATE", "batch_id", "landed_at"), F.struct("landed_at", "batch_id", "line_no")).alias("f"))
+    lag = F.datediff(F.to_date("f.landed_at"), F.col("f.ORDER_DATE"))
+    files = first.groupBy(F.col("f.batch_id").alias("batch_id")).agg(
+        F.count(F.lit(1)).alias("order_count"), F.count_if(lag > days).alias("late_count"), F.max(lag).alias("max_days_late"))
+    name = F.substring_index("file_name", "/", -1)
+    named = (files.join(batches.select("batch_id", "file_name", "landed_at"), "batch_id")
+             .withColumn("source", F.substring_index(name, "_", 1)))
+    # Windows over one row per delivered file.
+    of_source = Window.partitionBy("source")
+    rank = F.row_number().over(of_source.orderBy(F.col("late_count").desc(), "batch_id"))
+    return (named.withColumn("alert_rank", rank)
+            .withColumn("source_late_share", F.sum("late_count").over(of_source) / F.sum("order_count").over(of_source))
+            .where("late_count > 0")
+            .select("source", "alert_rank", "batch_id", "file_name", "landed_at", "order_count", "late_count",
+                    (F.col("late_count") / F.col("order_count")).alias("late_share"), "max_days_late", "source_late_share"))
+
+
 def landing_lag_by_batch(loaded_orders: DataFrame, late_after: int = 7) -> DataFrame:
     """Per accepted order file: loaded rows, order date range, greatest lag and late rows."""
     lag = F.datediff(F.to_date("landed_at"), F.col("ORDER_DATE"))

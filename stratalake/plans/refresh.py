@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stratalake.operators.load import (load_raw, loaded_lines, quarantine_bad_rows,
                                        quarantine_lines, stamp_load_time)
 from stratalake.operators.validate import BROADCAST_BATCH_ROWS, assess_batches, batch_verdicts
+from stratalake.operators.standing import keep_purged
 from stratalake.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, RAW_DDL
 from stratalake.sources.catalog import (Warehouse, ensure_layers, point_table, point_tables, publish_view,
                                         read_view, write_version)
@@ -48,7 +49,7 @@ def full_refresh(spark: SparkSession, landing: Landing, wh: Warehouse) -> DataFr
 
     # Independent writes run as concurrent Spark jobs; nothing is repointed until all succeed.
     raw_paths = dict(zip(("customers", "orders", "quarantine"), _write_all([
-        (load_raw(landing, "customers", assessed), wh, wh.customers_raw),
+        (keep_purged(spark, wh, load_raw(landing, "customers", assessed)), wh, wh.customers_raw),
         (load_raw(landing, "orders", assessed), wh, wh.orders_raw),
         (quarantine_bad_rows(landing, assessed), wh, wh.quarantine)])))
     quarantine_path = raw_paths.pop("quarantine")
@@ -80,7 +81,8 @@ def load_raw_table(spark: SparkSession, landing: Landing, wh: Warehouse, entity:
     """Replace the raw table of ``entity`` with the coercible lines of accepted files."""
     ensure_layers(spark, wh)
     table = wh.customers_raw if entity == "customers" else wh.orders_raw
-    path = write_version(load_raw(landing, entity, assessed), wh, table)
+    rows = load_raw(landing, entity, assessed)
+    path = write_version(keep_purged(spark, wh, rows) if entity == "customers" else rows, wh, table)
     point_table(spark, table, path, RAW_DDL[entity])
     return spark.table(table)
 

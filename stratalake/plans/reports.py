@@ -382,6 +382,40 @@ def amount_percentiles_by_country(customers: DataFrame, orders: DataFrame) -> Da
                 "p90", "max_amount"))
 
 
+def _sum_is_positive(*terms: tuple[int, str]) -> Column:
+    """Whether a sum of columns times small factors is above 0, exact where the sum has more than 38 digits."""
+    half = F.lit(HALF).cast("decimal(19,0)")
+
+    def add(parts: list[Column]) -> Column:
+        return sum(parts[1:], parts[0]).cast("decimal(30,0)")
+
+    low = add([F.lit(k) * (F.col(c) % half).cast("decimal(19,0)") for k, c in terms])
+    high = add([F.lit(k) * ((F.col(c) - F.col(c) % half) / half).cast("decimal(22,0)") for k, c in terms])
+    carried = F.floor(low / half).cast("decimal(22,0)")
+    return (high + carried > 0) | ((high + carried == 0) & (low - carried * half > 0))
+
+
+def order_amount_outliers(orders: DataFrame) -> DataFrame:
+    """Orders more than three quartile ranges outside the middle half of their customer's amounts.
+
+    Quartiles come from the counts of a customer's distinct amounts, so a
+    customer with very many orders is combined before the shuffle.  Customers
+    with fewer than four orders have no usual range.
+    """
+    counts = orders.groupBy("CUSTOMER_ID", "AMOUNT").agg(F.count(F.lit(1)).alias("k"))
+    customer = Window.partitionBy("CUSTOMER_ID")
+    up_to = customer.orderBy("AMOUNT").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.withColumn("at_most", F.sum("k").over(up_to)).withColumn("n", F.sum("k").over(customer))
+    quartiles = placed.where("n >= 4").groupBy("CUSTOMER_ID").agg(
+        F.min(F.when(F.col("at_most") * 4 >= F.col("n"), F.col("AMOUNT"))).alias("q1"),
+        F.min(F.when(F.col("at_most") * 4 >= F.col("n") * 3, F.col("AMOUNT"))).alias("q3"))
+    below = _sum_is_positive((4, "q1"), (-3, "q3"), (-1, "AMOUNT"))
+    above = _sum_is_positive((1, "AMOUNT"), (-4, "q3"), (3, "q1"))
+    return (orders.join(quartiles, "CUSTOMER_ID")
+            .withColumn("direction", F.when(below, "below").when(above, "above")).where("direction is not null")
+            .select("ORDER_ID", "CUSTOMER_ID", "ORDER_DATE", "AMOUNT", "STATUS", "q1", "q3", "direction"))
+
+
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Share of each first-purchase-month cohort buying again k months later."""
     done = completed(orders).join(customers.select("CUSTOMER_ID"), "CUSTOMER_ID", "left_semi")

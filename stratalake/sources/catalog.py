@@ -64,6 +64,22 @@ class Warehouse:
     def customer_history(self) -> str:
         return f"{self.curated_db}.customer_history"
 
+    @property
+    def customer_last_texts(self) -> str:
+        return f"{self.curated_db}.customer_history_last_texts"
+
+    @property
+    def purged_customers(self) -> str:
+        return f"{self.curated_db}.purged_customers"
+
+    @property
+    def merged_customers(self) -> str:
+        return f"{self.curated_db}.merged_customers"
+
+    @property
+    def repaired_orders(self) -> str:
+        return f"{self.raw_db}.repaired_orders"
+
     @property
     def customer_orders(self) -> str:
         return f"{self.publish_db}.customer_orders"

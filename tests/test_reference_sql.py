@@ -37,7 +37,7 @@ def _norm(v):
 def tables(request, data_root):
     folder = str(data_root / request.param) if request.param != "odd" else str(data_root / "odd")
     con = duckdb.connect()
-    for t in ["feed_batches", "customer_feed", "order_feed"]:
+    for t in ["feed_batches", "customer_feed", "order_feed", "store_accounts"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 
