@@ -230,9 +230,7 @@ def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: announced, arrived, loaded and quarantined line counts."""
     layers = Layers(spark, folder)
-    loaded = {e: layers.lines(e) for e in ("customers", "orders")}
-    return checks.reconcile_batch_counts(layers.landing, layers.assessed, loaded,
-                                         ld.quarantine_bad_rows(layers.landing, layers.assessed))
+    return checks.reconcile_batch_counts(layers.assessed, {e: layers.typed(e) for e in ("customers", "orders")})
 
 
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,22 +376,17 @@ def incremental_load_orders(spark: SparkSession, folder: str, runs: int = 4) ->
     return store.table(spark).drop("LOAD_TS")
 
 
-def _feed_count(spark: SparkSession, folder: str, entity: str) -> int:
-    return read_landing(spark, folder).lines(entity).count()
-
-
 def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Synthetic customers, as many as the landing zone has customer lines (seed 42, fixed date)."""
+    """A synthetic stand-in for every current customer, for test systems that may not hold personal data."""
     from stratalake.sources import generate
-    return generate.generate_customers(spark, _feed_count(spark, folder, "customers"), seed=42,
-                                       as_of=date(2024, 12, 31))
+    return generate.stand_in_customers(Layers(spark, folder).current_customers(), seed=42, as_of=date(2024, 12, 31))
 
 
 def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Synthetic orders, as many as the landing zone has order lines, over its customer count."""
+    """A synthetic stand-in for every current order, spread over the stand-in customers like the real ones."""
     from stratalake.sources import generate
-    return generate.generate_orders(spark, _feed_count(spark, folder, "orders"),
-                                    _feed_count(spark, folder, "customers"), seed=42,
+    layers = Layers(spark, folder)
+    return generate.stand_in_orders(layers.current_customers(), layers.current_orders(), seed=42,
                                     as_of=date(2024, 12, 31))
 
 

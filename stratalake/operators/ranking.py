@@ -16,49 +16,33 @@ from pyspark.sql import functions as F
 from stratalake.session import shared_root
 
 RANGES = 64
-# Up to this many distinct values are ranked in a single task; more are split into ranges.
-SINGLE_TASK_VALUES = 200_000
 
 
-def count_below(df: DataFrame, value: str, out: str, ranges: int = RANGES,
-                descending: bool = False, single_task_values: int = SINGLE_TASK_VALUES) -> DataFrame:
+def count_below(df: DataFrame, value: str, out: str, ranges: int = RANGES, descending: bool = False,
+                position: Column | None = None) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` whose ``value`` is strictly smaller.
 
     With ``descending`` it counts rows whose value is strictly larger.  Ties
-    share a count.  ``value`` must not be NULL.  The distinct values and their
-    counts are checkpointed once; when there are at most
-    ``single_task_values`` of them they are ranked in one task, otherwise in
-    ``ranges`` quantile ranges.
+    share a count.  ``value`` must not be NULL.  ``position`` is a double that
+    never falls as ``value`` rises, and places values in ranges; it is needed
+    where ``value`` is no number.  The distinct values and their counts are
+    checkpointed once.
     """
-    key = F.col(value).cast("double")
-    if descending:
-        key = -key
+    key = F.col(value).cast("double") if position is None else position
     shared_root(df.sparkSession)
     counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_key", key).checkpoint())
-    distinct = counts.count()
-    if distinct <= single_task_values:
-        ranges = 1
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(counts.approxQuantile("_key", probs, 0.001))) if ranges > 1 else []
-    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
-    ordered = F.col(value).desc() if descending else F.col(value).asc()
-    if len(splits) <= 2:
-        # Few distinct values (checked above): rank them in one task.
-        whole = Window.orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.select(value, F.coalesce(F.sum("_n").over(whole), F.lit(0)).alias(out))
-        return df.join(ranked, value)
-    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(counts)
+              .withColumn("_key", -key if descending else key).checkpoint())
+    cuts = set(counts.approxQuantile("_key", [i / ranges for i in range(1, ranges)], 0.001)) or {0.0}
+    bucketed = Bucketizer(splits=[float("-inf"), *sorted(cuts), float("inf")], inputCol="_key",
+                          outputCol="_range").transform(counts)
     # One row per range: small by construction, so it is broadcast.
-    per_range = bucketed.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
-    offsets = per_range.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_range_n").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bucketed.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
+               .select("_range", F.coalesce(F.sum("_range_n").over(earlier), F.lit(0)).alias("_offset")))
+    ordered = F.col(value).desc() if descending else F.col(value).asc()
     local = Window.partitionBy("_range").orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (bucketed
-              .withColumn("_before", F.coalesce(F.sum("_n").over(local), F.lit(0)))
-              .join(F.broadcast(offsets.select("_range", "_offset")), "_range")
+    ranked = (bucketed.withColumn("_before", F.coalesce(F.sum("_n").over(local), F.lit(0)))
+              .join(F.broadcast(offsets), "_range")
               .select(value, (F.col("_before") + F.col("_offset")).alias(out)))
     return df.join(ranked, value)
 

@@ -86,19 +86,14 @@ def approx_feed_profile(landing: Landing, rsd: float = 0.01) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def reconcile_batch_counts(landing: Landing, assessed: DataFrame, loaded: dict[str, DataFrame],
-                           quarantined: DataFrame) -> DataFrame:
-    """Announced, arrived, loaded and quarantined line counts per delivered file."""
-    def of_both(customers: DataFrame, orders: DataFrame) -> DataFrame:
-        return (customers.select(F.lit("customers").alias("entity"), "batch_id")
-                .unionByName(orders.select(F.lit("orders").alias("entity"), "batch_id")).groupBy("entity", "batch_id"))
-
-    arrived = of_both(landing.customer_lines, landing.order_lines).agg(F.count(F.lit(1)).alias("line_count"))
-    loaded_n = of_both(loaded["customers"], loaded["orders"]).agg(F.count(F.lit(1)).alias("loaded_rows"))
-    quarantined_n = quarantined.groupBy("entity", "batch_id").agg(F.count(F.lit(1)).alias("quarantined_rows"))
-    b = assessed.select("batch_id", "entity", "declared_rows")
-    file = ["entity", "batch_id"]
-    joined = b.join(arrived, file, "left").join(loaded_n, file, "left").join(quarantined_n, file, "left")
+def reconcile_batch_counts(assessed: DataFrame, typed: dict[str, DataFrame]) -> DataFrame:
+    """Announced, arrived, loaded and quarantined line counts per delivered file, in one pass over each feed."""
+    loads = F.col("accepted") & F.col("coerced")
+    counts = [lines.groupBy(F.lit(entity).alias("entity"), "batch_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_if(loads).alias("loaded_rows"),
+        F.count_if(F.col("first_delivery") & ~loads).alias("quarantined_rows")) for entity, lines in typed.items()]
+    joined = (assessed.select("batch_id", "entity", "declared_rows")
+              .join(counts[0].unionByName(counts[1]), ["entity", "batch_id"], "left"))
     line_count = F.coalesce("line_count", F.lit(0)).cast("bigint")
     outcome = (F.when(F.col("declared_rows").isNull(), "undeclared")
                .when(F.col("declared_rows") == line_count, "match").otherwise("mismatch"))

@@ -131,21 +131,16 @@ class IncrementalOrderStore:
             assessed = assessed.where(F.col("landed_at") <= F.lit(landed_until))
         done = self.loaded_file_names(spark).select("file_name")
         new_files = assessed.join(done, "file_name", "left_anti").checkpoint()
-        # The run reads only the lines of its own new files: their ids (one per file in
-        # this run, a short list) become a filter that Parquet statistics can skip on.
-        new_ids = [r.batch_id for r in new_files.where(F.col("entity") == "orders")
-                   .select("batch_id").collect()]
-        new_lines = Landing(landing.batches, landing.customer_lines,
-                            landing.order_lines.where(F.col("batch_id").isin(new_ids)))
-        lines = loaded_lines(new_lines, "orders", new_files)
+        # Joining the new files' verdicts leaves only their lines.
+        lines = loaded_lines(landing, "orders", new_files)
         stamp_load_time(lines, "orders").write.parquet(f"{self.data}/run={run_id}")
-        quarantine_lines(new_lines, "orders", new_files).write.parquet(f"{self.rejects}/run={run_id}")
+        quarantine_lines(landing, "orders", new_files).write.parquet(f"{self.rejects}/run={run_id}")
         if stop_before_commit:
             return run_id
         # Every first delivery handled by this run is recorded, loaded or rejected,
-        # so no later run loads or quarantines it again.
+        # so no later run loads or quarantines it again.  The list is one file: it is there in full or not at all.
         (new_files.where((F.col("entity") == "orders") & F.col("first_delivery"))
-         .select("file_name", "batch_id", "accepted")
+         .select("file_name", "batch_id", "accepted").coalesce(1)
          .write.parquet(f"{self.log}/run={run_id}"))
         return run_id
 

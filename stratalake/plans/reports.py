@@ -311,20 +311,23 @@ def revenue_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
 HALF = 10 ** 18
 
 
-def exact_revenue(completed_orders: DataFrame) -> DataFrame:
+def exact_revenue(completed_orders: DataFrame, *more: Column) -> DataFrame:
     """Completed revenue per CUSTOMER_ID: ``revenue``, NULL beyond 38 digits, and ``exact``, which never overflows.
 
     ``exact`` holds the total in two parts (units of 10**18, and the rest from 0 up), so it sorts like the total.
+    The aggregates ``more`` are grouped along with it, under their own names, in a struct ``more``.
     """
     half = F.lit(HALF).cast("decimal(19,0)")
     low = F.pmod("AMOUNT", half).cast("decimal(19,0)")
     high = F.floor((F.col("AMOUNT") - low) / half).cast("decimal(22,0)")
     sums = completed_orders.groupBy("CUSTOMER_ID").agg(
-        F.try_sum("AMOUNT").alias("revenue"), F.sum(high).alias("_high"), F.sum(low).alias("_low"))
+        F.try_sum("AMOUNT").alias("revenue"), F.sum(high).alias("_high"), F.sum(low).alias("_low"),
+        *([F.struct(*more).alias("more")] if more else []))
     rest = F.pmod("_low", half)
     carried = F.floor((F.col("_low") - rest) / half)
     return sums.select("CUSTOMER_ID", "revenue", F.struct(
-        (F.col("_high") + carried).cast("decimal(38,0)").alias("high"), rest.cast("decimal(19,0)").alias("low")).alias("exact"))
+        (F.col("_high") + carried).cast("decimal(38,0)").alias("high"), rest.cast("decimal(19,0)").alias("low")).alias("exact"),
+        *(["more"] if more else []))
 
 
 def _positive(exact: str) -> Column:
@@ -438,16 +441,17 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, as_of: date = date(202
     the counts come from a distributed rank, not a single-task window.
     """
     shared_root(orders.sparkSession)
-    per_customer = (completed(orders).groupBy("CUSTOMER_ID")
-                    .agg(F.max("ORDER_DATE").alias("last"), F.count(F.lit(1)).alias("frequency"),
-                         F.try_sum("AMOUNT").alias("monetary")))
+    per_customer = (exact_revenue(completed(orders), F.max("ORDER_DATE").alias("last"),
+                                  F.count(F.lit(1)).alias("frequency"))
+                    .select("CUSTOMER_ID", F.col("revenue").alias("monetary"), "exact", "more.*"))
     base = (per_customer.join(customers.select("CUSTOMER_ID"), "CUSTOMER_ID", "left_semi")
             .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last")))).checkpoint()
     n = base.count()
     scored = count_below(base, "frequency", "_f_below")
-    # An overflowed (NULL) monetary total ranks above every representable one.
-    scored = scored.withColumn("_m_key", F.coalesce(F.col("monetary").cast("double"), F.lit(float("inf"))))
-    scored = count_below(scored, "_m_key", "_m_below")
+    # Totals rank by their exact value, also beyond 38 digits; the double only places them in ranges.
+    high, low = F.col("exact.high").cast("double") * float(HALF), F.col("exact.low").cast("double")
+    near_zero = F.col("exact.high").isin(0, -1)
+    scored = count_below(scored, "exact", "_m_below", position=F.when(near_zero, high + low).otherwise(high))
     scored = count_below(scored, "recency_days", "_r_below", descending=True)
 
     def score(c):

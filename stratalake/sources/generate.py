@@ -1,8 +1,8 @@
 """Reproducible synthetic customers and orders for trying the pipeline.
 
 Every random value is drawn from a hash of (seed, column, id), so the rows do
-not depend on partitioning or on which task computes them, and the whole
-generation is one scan of ``spark.range`` with no shuffle.
+not depend on partitioning or on which task computes them.  ``generate_*`` make
+as many rows as asked for; ``stand_in_*`` replace the rows of real tables.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalake.operators.ranking import numbered
 from stratalake.schemas import NUMBER_SQL
 
 # Countries a generated customer is drawn from, uniformly.
@@ -58,29 +59,61 @@ def constant_status(value: str) -> Column:
     return F.lit(value)
 
 
+def _customer_fields(seed: int, as_of: date | None) -> list[Column]:
+    i = F.col("id")
+    return [i.cast(NUMBER_SQL).alias("CUSTOMER_ID"),
+            template_string("First{id}", i).alias("FIRST_NAME"),
+            template_string("Last{id}", i).alias("LAST_NAME"),
+            template_string("user{id}@mail.com", i).alias("EMAIL"),
+            random_choice(seed, "country", i, COUNTRIES).alias("COUNTRY"),
+            run_date(as_of).alias("SIGNUP_DATE"),
+            constant_status(CUSTOMER_STATUS).alias("STATUS")]
+
+
+def _order_fields(customer: Column, seed: int, as_of: date | None) -> list[Column]:
+    i = F.col("id")
+    return [i.cast(NUMBER_SQL).alias("ORDER_ID"),
+            customer.cast(NUMBER_SQL).alias("CUSTOMER_ID"),
+            run_date(as_of).alias("ORDER_DATE"),
+            random_int(seed, "amount", i, 100, 5000).cast(NUMBER_SQL).alias("AMOUNT"),
+            constant_status(ORDER_STATUS).alias("STATUS")]
+
+
 def generate_customers(spark: SparkSession, n: int = 10, seed: int = 0,
                        as_of: date | None = None) -> DataFrame:
     """Customers 1..n with templated names and email, a random country and the run date."""
-    ids = sequence_id(spark, n)
-    i = F.col("id")
-    return ids.select(
-        i.cast(NUMBER_SQL).alias("CUSTOMER_ID"),
-        template_string("First{id}", i).alias("FIRST_NAME"),
-        template_string("Last{id}", i).alias("LAST_NAME"),
-        template_string("user{id}@mail.com", i).alias("EMAIL"),
-        random_choice(seed, "country", i, COUNTRIES).alias("COUNTRY"),
-        run_date(as_of).alias("SIGNUP_DATE"),
-        constant_status(CUSTOMER_STATUS).alias("STATUS"))
+    return sequence_id(spark, n).select(*_customer_fields(seed, as_of))
 
 
 def generate_orders(spark: SparkSession, n: int = 20, n_customers: int = 10, seed: int = 0,
                     as_of: date | None = None) -> DataFrame:
     """Orders 1..n for customers drawn from 1..n_customers, amounts from 100 to 5000."""
-    ids = sequence_id(spark, n)
-    i = F.col("id")
-    return ids.select(
-        i.cast(NUMBER_SQL).alias("ORDER_ID"),
-        random_int(seed, "customer", i, 1, n_customers).cast(NUMBER_SQL).alias("CUSTOMER_ID"),
-        run_date(as_of).alias("ORDER_DATE"),
-        random_int(seed, "amount", i, 100, 5000).cast(NUMBER_SQL).alias("AMOUNT"),
-        constant_status(ORDER_STATUS).alias("STATUS"))
+    customer = random_int(seed, "customer", F.col("id"), 1, n_customers)
+    return sequence_id(spark, n).select(*_order_fields(customer, seed, as_of))
+
+
+def _renumbered(rows: DataFrame, key: str, seed: int) -> DataFrame:
+    """Each ``key`` with a number ``id`` from 1 up, dealt in an order that the seed draws."""
+    drawn = rows.select(key, hash_draw(seed, "place", F.col(key)).alias("_draw"))
+    return numbered(drawn, [F.col("_draw"), F.col(key)], "id").drop("_draw")
+
+
+def stand_in_customers(customers: DataFrame, seed: int = 0, as_of: date | None = None) -> DataFrame:
+    """A generated customer for every row of ``customers`` (unique CUSTOMER_ID), under a new number.
+
+    Nothing of the real customer is left, so the rows can be handed to developers.
+    """
+    return _renumbered(customers, "CUSTOMER_ID", seed).select(*_customer_fields(seed, as_of))
+
+
+def stand_in_orders(customers: DataFrame, orders: DataFrame, seed: int = 0, as_of: date | None = None) -> DataFrame:
+    """A generated order for every row of ``orders`` (unique ORDER_ID), under a new number.
+
+    It belongs to the stand-in of the order's customer (see ``stand_in_customers``
+    with the same seed), so a join meets as many orders per customer as in the
+    real tables.  Orders of unknown customers have a NULL CUSTOMER_ID.
+    """
+    people = _renumbered(customers, "CUSTOMER_ID", seed).withColumnRenamed("id", "person")
+    ids = _renumbered(orders, "ORDER_ID", seed)
+    return (orders.select("ORDER_ID", "CUSTOMER_ID").join(people, "CUSTOMER_ID", "left").join(ids, "ORDER_ID")
+            .select(*_order_fields(F.col("person"), seed, as_of)))

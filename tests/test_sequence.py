@@ -43,9 +43,9 @@ def test_count_below_matches_brute_force(spark):
     rnd = random.Random(3)
     values = [rnd.randint(0, 50) for _ in range(500)] + [7] * 200
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    for single in (0, 1000):
-        ranked = count_below(count_below(df, "v", "lo", ranges=8, single_task_values=single), "v", "hi",
-                             ranges=8, descending=True, single_task_values=single)
+    for ranges in (2, 8, 64):
+        ranked = count_below(count_below(df, "v", "lo", ranges=ranges), "v", "hi", ranges=ranges, descending=True)
         got = {r["id"]: (r["lo"], r["hi"]) for r in ranked.collect()}
         for i, v in enumerate(values):
             assert got[i] == (sum(1 for w in values if w < v), sum(1 for w in values if w > v))
+    assert count_below(df.limit(0), "v", "lo").count() == 0
