@@ -7,7 +7,9 @@ everything after that works on (id, source, size) rows and small totals:
    of its own size, and what it cannot take is shared out again by weight.
 2. The mix is cut into blocks of equal word counts.  The highest quotients
    target / (2k + 1) give each source an integer number of blocks, and each of
-   the source's shards (hash groups of its documents) its part of them.
+   the source's shards (hash groups of its documents) its part of them.  Sources
+   with targets under a hundred blocks share theirs among themselves, in blocks
+   a tenth as large, or a hundredth and so on, down to single words.
 3. A shard's words lie in a ring in seeded order of its documents.  Its blocks
    are consecutive from a seeded start, so a document is used a whole number of
    times, or partly at an end of the selection.
@@ -77,13 +79,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] | dict = (5, 2, 1), sh
 
     ``weights`` are cycled over the sources in code point order, NULL last, or
     given by source (0 for those not named).  The mix has ``share`` times the
-    words of all documents, in about ``blocks`` blocks per source, and no
-    source or document gives more than ``repeats`` times its words.  A source
-    has a shard for every ``shard_docs`` documents; with many shards, blocks
-    are cut finer, so that a shard still has about a hundred.  Returns one row
-    per row of ``docs``: ``id``, ``source``, ``size`` (words; 0 for a NULL
-    text), ``source_size``, ``target`` and ``taken`` (repeats counted).
-    Reruns with the same ``seed`` agree.  Other columns are not read.
+    words of all documents, in about ``blocks`` blocks per source (finer ones
+    for small targets), and no source or document gives more than ``repeats``
+    times its words.  A source has a shard for every ``shard_docs`` documents;
+    with many shards, its blocks are cut finer, so that a shard still has about
+    a hundred.  Returns one row per row of ``docs``: ``id``, ``source``, ``size``
+    (words; 0 for a NULL text), ``source_size``, ``target`` and ``taken``
+    (repeats counted).  Reruns with the same ``seed`` agree.  Other columns are
+    not read.
     """
     sized = stored(docs.select(
         F.col(id).alias("id"), F.col(source).isNotNull().alias("has_source"),
@@ -92,18 +95,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] | dict = (5, 2, 1), sh
     totals = sized.groupBy(*SOURCE).agg(F.sum("size").alias("source_size"),
                                         F.ceil(F.count(F.lit(1)) / shard_docs).alias("shards"))
     targets = source_targets(totals, weights, share, repeats)
-    whole = Window.partitionBy()
-    block = F.greatest(F.lit(1), F.ceil(F.col("words") / (blocks * F.count(F.lit(1)).over(whole)))).cast("bigint")
-    targets = (targets.withColumn("block", block)
-               .withColumn("seats", F.round(F.col("words") / F.col("block")).cast("bigint"))
-               .withColumn("finer", F.least("block", F.ceil(100 * F.sum("shards").over(whole)
-                                                            / F.greatest("seats", F.lit(1))))))
+    most = F.greatest(F.lit(1), F.ceil(F.col("words") / (blocks * F.count(F.lit(1)).over(Window.partitionBy()))))
+    tenths = F.when(F.col("target") > 0, F.greatest(F.lit(0), F.ceil(F.log10(100 * most / F.col("target"))))).otherwise(0)
+    alike = Window.partitionBy("block")
+    targets = (targets.withColumn("block", F.greatest(F.lit(1), F.floor(most / F.pow(F.lit(10.0), tenths))).cast("bigint"))
+               .withColumn("seats", F.round(F.sum("target").over(alike) / F.col("block")).cast("bigint")))
     targets = stored(targets, "targets")
-    quotas = apportion(targets.withColumn("mix", F.lit(0)), ["mix"], SOURCE, "target", "seats").drop("mix")
-    sources = stored(targets.join(quotas, SOURCE, "left").select(
-        *SOURCE, "source_size", "target", "shards", F.floor(F.col("block") / F.col("finer")).alias("part"),
-        F.floor(F.coalesce("quota", F.lit(0)) * F.col("block") / F.floor(F.col("block") / F.col("finer")))
-        .alias("parts")), "source-quotas")
+    quotas = apportion(targets, ["block"], SOURCE, "target", "seats").drop("block")
+    finer = F.least("block", F.ceil(100 * F.col("shards") / F.greatest("quota", F.lit(1))))
+    sources = stored(targets.join(quotas, SOURCE, "left").withColumn("quota", F.coalesce("quota", F.lit(0)))
+                     .withColumn("part", F.floor(F.col("block") / finer))
+                     .select(*SOURCE, "source_size", "target", "shards", "part",
+                             F.floor(F.col("quota") * F.col("block") / F.col("part")).alias("parts")), "source-quotas")
     sized = (sized.join(sources.select(*SOURCE, "source_size", "target", "shards"), SOURCE)
              .withColumn("shard", F.pmod(F.xxhash64("id", F.lit(seed)), "shards")))
     cells = sized.groupBy(*SOURCE, "shard").agg(F.sum("size").alias("cell_size"))

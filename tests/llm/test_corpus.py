@@ -34,6 +34,15 @@ def test_mix_meets_targets(spark, shard_docs):
     assert sorted(map(str, mix)) == sorted(map(str, mix_sources(docs.repartition(7), shard_docs=shard_docs).collect()))
 
 
+def test_mix_takes_words_of_small_sources(spark):
+    sizes = {"large": 500_000, "small": 300, "tiny": 30, "word": 1}
+    rows = [(100 * k + i, "w " * (n // 10 or n), s) for k, (s, n) in enumerate(sizes.items()) for i in range(min(n, 10))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mix_sources(docs, weights=(1,), share=1, repeats=1).groupBy("source", "target").agg({"taken": "sum"}).collect()
+    assert {r.source: r[2] for r in mix} == pytest.approx({r.source: r.target for r in mix}, rel=0.01)
+    assert {r.source: r[2] for r in mix} == pytest.approx(sizes, rel=0.01)
+
+
 def test_mix_of_nothing(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
