@@ -37,6 +37,16 @@ def pattern_spans(text: str) -> list[tuple[int, str, int]]:
     return spans + [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
 
 
+def _blanked(text: str, spans: list[tuple[int, str, int]]) -> str:
+    """``text`` with spaces in place of the spans."""
+    parts, done = [], 0
+    for start, _, end in sorted(spans):
+        start, end = max(start, done), max(end, done)
+        parts += [text[done:start], " " * (end - start)]
+        done = end
+    return "".join([*parts, text[done:]])
+
+
 def random_strings(count: int, seed: int = 42) -> list[str]:
     """Made-up secrets to train on: random strings of 20 to 60 letters, digits and base64 characters."""
     draw = np.random.default_rng(seed)
@@ -69,11 +79,18 @@ class SecretModel:
         return float(self.ratio[self._pairs(run)].mean()) >= self.least
 
     def spans(self, text: str) -> list[tuple[int, str, int]]:
-        """Pattern spans and random runs that touch none of them, by start and then kind."""
-        spans = pattern_spans(text)
+        """Pattern spans, and random runs that none of them covers whole, by start and then kind.
+
+        Where a run as a whole is not random, what patterns leave of it is scored by itself.
+        """
+        known = pattern_spans(text)
+        rest, spans = _blanked(text, known), list(known)
         for m in RUN.finditer(text):
-            if all(m.end() <= start or end <= m.start() for start, _, end in spans) and self.is_secret(m.group()):
-                spans.append((m.start(), "random", m.end()))
+            if any(start <= m.start() and m.end() <= end for start, _, end in known):
+                continue
+            found = [m] if self.is_secret(m.group()) else [
+                part for part in RUN.finditer(rest, *m.span()) if part.span() != m.span() and self.is_secret(part.group())]
+            spans += [(part.start(), "random", part.end()) for part in found]
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
@@ -87,10 +104,7 @@ def fit_secret_model(docs: DataFrame, id: str = "doc_id", text: str = "text", sa
     rows = training_rows(known, known.withColumn("part", F.lit(0)), "id", "part", sample).collect()
     samples = []
     for row in rows:
-        plain = row.text
-        for start, _, end in pattern_spans(plain):
-            plain = plain[:start] + " " * (end - start) + plain[end:]
-        samples += [(m.group(), False) for m in ORDINARY.finditer(plain)]
+        samples += [(m.group(), False) for m in ORDINARY.finditer(_blanked(row.text, pattern_spans(row.text)))]
     return SecretModel(samples + [(s, True) for s in random_strings(4000 if samples else 0)])
 
 

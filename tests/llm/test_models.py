@@ -86,3 +86,17 @@ def test_secret_spans(spark):
     assert got == [[("assign", 2, 22)], [], [("access", 18, 36)], [("hex", 3, 20)], [("random", 4, 4 + len(key))], [], [], []]
     masked = [r[0] for r in docs.select(mask_secrets(model)("text")).collect()]
     assert masked[0] == "é [secret]' end" and masked[4] == "see [secret] there" and masked[6:] == [None, ""]
+
+
+def test_secrets_beside_patterns():
+    # All keys here are made up for the test.
+    ordinary = ["international", "getElementById", "documentation", "2024-05-17", "1234567890", "configuration.yaml"] * 50
+    model = SecretModel([(s, False) for s in ordinary] + [(s, True) for s in random_strings(500)])
+    key = random_strings(4, seed=7)[0]
+    for digits in ("1234567890123456789-", "1234567890" * 12 + "-"):
+        text = f"id {digits}{key} end"
+        spans = model.spans(text)
+        assert (3, "hex", 2 + len(digits)) in spans
+        assert any(kind == "random" and start <= 3 + len(digits) and end == len(text) - 4 for start, kind, end in spans)
+    assert [s[1] for s in model.spans(f"token={key}")] == ["assign"]
+    assert [s[1] for s in model.spans("documentation/1234567890123456789/international")] == ["hex"]
