@@ -1,8 +1,8 @@
 """Language-model scores with stupid backoff, computed by joins.
 
-A word scores the share of its predecessor's occurrences that it follows.  If no
-other document has the pair, the word scores its own share of all words, times a
-penalty.  Count tables of pairs and words are partitioned by hash and joined to
+Every document is scored by the counts of all others.  A word scores the share of
+its predecessor's occurrences that it follows.  If no other document has the
+pair, the word scores its own share of all words, times a penalty.  Count tables of pairs and words are partitioned by hash and joined to
 the pairs of every document, whose logarithms are then summed.  The tables cover
 the whole corpus and grow with it; a frequent word's pairs are counted before
 they are shuffled, and its join partitions can be split.
@@ -11,6 +11,7 @@ they are shuffled, and its join partitions can be split.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,24 @@ from stratalake.llm.storage import stored
 
 START = U(0x5354415254)
 PAIRS = "row bigint, before bigint, word bigint, pair bigint, n bigint"
+OWN = "own_followed bigint, own_times bigint"
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of neighbouring words of each text, with their number; the first word follows a start mark."""
+def _own_counts(words: np.ndarray, text: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, how often its predecessor is followed in the same text, and how often the word itself occurs there."""
+    _, same, often = np.unique(mixed(words + text.astype(U) * U(BASE)), return_inverse=True, return_counts=True)
+    times = often[same]
+    # The last word of a text is followed by nothing, and its start mark by one word.
+    followed = np.concatenate(([1], (times - (words == words[first[text + 1] - 1]))[:-1]))
+    followed[np.flatnonzero(np.diff(text, prepend=-1))] = 1
+    return followed, times
+
+
+def _pairs(batches: Iterator[pa.RecordBatch], own: bool = False) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of neighbouring words of each text, with their number; the first word follows a start mark.
+
+    With ``own``, also the text's own counts of both words.
+    """
     for batch in batches:
         texts = [t or "" for t in batch.column(1).to_pylist()]
         rows = np.asarray(batch.column(0))
@@ -41,31 +56,39 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort((pair, text))
             new = np.flatnonzero(np.diff(pair[order], prepend=~pair[order[0]]) | np.diff(text[order], prepend=-1).astype(U))
             kept = order[new]
+            counts = _own_counts(words, text, first) if own else ()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows[part][text[kept]]), *(pa.array(x[kept].view(np.int64)) for x in (before, words, pair)),
-                 pa.array(np.diff(new, append=len(order)))], names=["row", "before", "word", "pair", "n"])
+                 pa.array(np.diff(new, append=len(order))), *(pa.array(x[kept]) for x in counts)],
+                names=["row", "before", "word", "pair", "n", *(["own_followed", "own_times"] if own else [])])
 
 
 def backoff_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", backoff: float = 0.4) -> DataFrame:
     """Mean log score per word of every document: ``id``, ``n_words`` and ``score``; higher is more usual.
 
     Words are runs of characters other than ASCII white space, lower-cased in
-    A-Z.  A pair counts as seen when at least two documents have it.  NULL and
-    empty texts have no words and a NULL score.  Documents that repeat an id
-    are scored together.
+    A-Z.  A document's own occurrences of a pair, its first word and its second
+    word are subtracted from the counts; a word that no other document has
+    counts as if it occurred once.  NULL and empty texts have no words and a
+    NULL score.  Documents that repeat an id count as different texts with one
+    common mean.
     """
     keyed = docs.select(F.col(id).cast("bigint").alias("row"), F.col(text).alias("text"))
     pairs = keyed.where("row is not null").mapInArrow(_pairs, PAIRS)
     words = stored(pairs.groupBy("word").agg(F.sum("n").alias("times")), "word-counts")
     total = words.agg(F.sum("times")).first()[0] or 1
     followed = pairs.groupBy("before").agg(F.sum("n").alias("followed"))
+    # A pair of one document only has a count of 0 for that document, and no other document asks for it.
     seen = (pairs.groupBy("pair").agg(F.first("before").alias("before"), F.sum("n").alias("times"),
                                       F.count(F.lit(1)).alias("documents")).where("documents > 1"))
-    seen = stored(seen.join(followed, "before").select("pair", F.log(F.col("times") / F.col("followed")).alias("seen")),
-                  "pair-scores")
-    alone = words.select("word", F.log(backoff * F.col("times") / total).alias("alone"))
-    scored = (pairs.select("row", "word", "pair", "n").join(seen, "pair", "left")
-              .join(alone, "word").groupBy("row")
+    seen = stored(seen.join(followed, "before").select("pair", F.col("times").alias("pair_times"), "followed"), "pair-counts")
+    own = keyed.where("row is not null").mapInArrow(partial(_pairs, own=True), f"{PAIRS}, {OWN}")
+    scored = (own.join(seen, "pair", "left")
+              .select("row", "word", "n", "own_times", F.log((F.col("pair_times") - F.col("n"))
+                                                             / (F.col("followed") - F.col("own_followed"))).alias("seen"))
+              .join(words, "word")
+              .withColumn("alone", F.log(backoff * F.greatest(F.col("times") - F.col("own_times"), F.lit(1)) / total))
+              .groupBy("row")
               .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.coalesce("seen", "alone")).alias("sum")))
     return (keyed.select("row").join(scored, "row", "left")
             .select(F.col("row").alias(id), F.coalesce("n_words", F.lit(0)).alias("n_words"),

@@ -64,14 +64,15 @@ def test_page_text_follows_the_hosts_path(spark):
 
 
 def test_backoff_scores_equal_brute_force(spark):
-    texts = {1: "a b c a b", 2: "A b d", 3: "e", 4: None, 5: "", 6: "a b c x"}
+    texts = {1: "a b c a b", 2: "A b d", 3: "e", 4: None, 5: "", 6: "a b c x", 7: "y z y z y z", 8: "b b a b b"}
     docs = {i: (t or "").lower().split() for i, t in texts.items()}
     pairs = {i: list(zip(["^", *w], w, strict=False)) for i, w in docs.items()}
-    count, times = Counter(w for d in docs.values() for w in d), Counter(p for d in pairs.values() for p in d)
-    spread, before = Counter(p for d in pairs.values() for p in set(d)), Counter(p[0] for d in pairs.values() for p in d)
-    total = sum(count.values())
-    expected = {i: sum(math.log(times[p] / before[p[0]] if spread[p] > 1 else 0.4 * count[p[1]] / total) for p in d) / len(d)
-                if d else None for i, d in pairs.items()}
+    total, expected = sum(map(len, docs.values())), {}
+    for i, own in pairs.items():
+        others = [p for j, d in pairs.items() if j != i for p in d]
+        times, before, count = Counter(others), Counter(p[0] for p in others), Counter(p[1] for p in others)
+        scores = [times[p] / before[p[0]] if times[p] else 0.4 * max(1, count[p[1]]) / total for p in own]
+        expected[i] = sum(map(math.log, scores)) / len(own) if own else None
     got = {r.doc_id: r for r in backoff_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert {i: r.n_words for i, r in got.items()} == {i: len(w) for i, w in docs.items()}
     assert {i: r.score for i, r in got.items()} == pytest.approx(expected)
