@@ -1,18 +1,26 @@
 """Licence statements in texts, by the Dice coefficient of word bigrams.
 
-Only DataFrame functions are used.  Every line, and every paragraph of several
-lines, is compared with licence templates after normalisation to lower-cased
-words.  A passage can only reach the threshold with a template of similar size,
-so passages outside every template's bounds are left out before any comparison.
+Only DataFrame functions are used.  Texts and licence templates are compared as
+lower-cased words, wherever lines begin and end.  A passage that is similar
+enough to a template has most of its bigrams, so it has one of any few of them:
+the template's marks.  Around every mark in a text, the passage with the highest
+coefficient is sought among those that begin and end with a shared bigram.  A
+passage shorter than the template counts as long as the template, or as the
+lines it stands in if they are shorter: "released under the MIT" says little
+when other words follow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stratalake.llm.decontamination import word_grams, words_of
 
+NO_WORD = r"[^\p{L}\p{N}]+"
+WORD_AND_GAP = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
 # Usual short statements and notices, by SPDX licence id.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -40,35 +48,79 @@ TEMPLATES = [
 ]
 
 
+def _marks(template: Row, needed: int) -> list[int]:
+    """Bigrams of which every passage with ``needed`` of the template's has one; those with long words, which are rare."""
+    length = {gram: len(a) + len(b) for gram, a, b in zip(template.all_grams, template.words, template.words[1:], strict=False)}
+    return sorted(length, key=lambda gram: (-length[gram], gram))[:len(length) - needed + 1]
+
+
 def licence_statements(docs: DataFrame, id: str = "doc_id", text: str = "text",
                        templates: list[tuple[str, str]] | None = None, dice: float = 0.85) -> DataFrame:
     """Passages that state a licence: ``id``, ``passage``, ``licence``, and the best template's ``dice``.
 
-    One row for every distinct passage of a document and its most similar licence; ties go to the
-    licence that sorts first.  Lines end at ``\\n``, paragraphs at empty lines.  NULL, empty and
-    one-word texts and templates match nothing; rows without an id are reported with a NULL id.
+    One row for every distinct passage of a document.  Of overlapping passages the one with most
+    bigrams in common with its template, less those that differ, counts; ties go to the licence that
+    sorts first.  NULL, empty and one-word texts and templates match nothing; rows without an id are
+    reported with a NULL id.
     """
     spark = docs.sparkSession
     # Templates come from the caller's program, a few hundred at most, so they fit in every task.
     known = (spark.createDataFrame(templates if templates is not None else TEMPLATES, "licence string, template string")
-             .withColumn("words", words_of("template"))
-             .withColumn("grams", F.array_distinct(word_grams("words", 2))).withColumn("size", F.size("grams"))
-             .where("size > 0").select("licence", F.monotonically_increasing_id().alias("template"), "size", "grams"))
-    sizes = [r.size for r in known.select(F.col("size")).collect()]
-    least, most = dice / (2 - dice), (2 - dice) / dice
-    low, high = (min(sizes) * least, max(sizes) * most) if sizes else (1, 0)
-    lines = F.split(text, "\n")
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: p.contains("\n") & (F.length(p) <= 40 * int(high + 2)))
-    passages = (docs.select(F.col(id).alias("id"), F.explode_outer(F.array_union(lines, paragraphs)).alias("passage"))
-                .select("id", "passage", words_of("passage").alias("words"))
-                .select("id", "passage", F.array_distinct(word_grams("words", 2)).alias("own")))
-    # Conditions inside the outer explode, unlike filters, do not make the optimizer compute the bigrams again.
-    pairs = passages.select("id", "passage", F.size("own").alias("own"),
-                            F.explode_outer(F.when(F.size("own").between(low, high), F.col("own"))).alias("gram"))
-    wanted = F.broadcast(known.select("licence", "template", "size", F.explode("grams").alias("gram")))
-    common = (pairs.join(wanted, "gram").where(F.col("own").between(F.col("size") * least, F.col("size") * most))
-              .groupBy("id", "passage", "licence", "template", "own", "size").agg(F.count(F.lit(1)).alias("common"))
-              .withColumn("dice", 2 * F.col("common") / (F.col("own") + F.col("size"))).where(F.col("dice") >= dice))
-    best = common.groupBy("id", "passage").agg(F.min_by(F.struct("licence", "dice"), F.struct(-F.col("dice"), "licence"))
-                                               .alias("best"))
-    return best.select(F.col("id").alias(id), "passage", "best.licence", "best.dice")
+             .select("licence", words_of("template").alias("words"))
+             .withColumn("all_grams", word_grams("words", 2)).where("size(all_grams) > 0").collect())
+    least, rows = dice / (2 - dice), []
+    for t in known:
+        grams = list(dict.fromkeys(t.all_grams))
+        needed = max(1, ceil(least * len(grams) - 1e-9))
+        rows += [(mark, t.licence, grams, len(t.all_grams), needed, int(len(t.all_grams) / least)) for mark in _marks(t, needed)]
+    wanted = F.broadcast(spark.createDataFrame(
+        rows, "gram bigint, licence string, grams array<bigint>, width int, needed int, most int"))
+    marks, reach = sorted({r[0] for r in rows}), max((r[5] for r in rows), default=0)
+
+    split = F.transform(F.array_remove(F.split(text, NO_WORD), ""), F.lower)
+    places = (docs.select(F.col(id).alias("id"), F.col(text).alias("text"), split.alias("words"))
+              .select("id", "text", word_grams("words", 2).alias("own"))
+              .select("id", "text", "own", F.array_compact(F.transform("own", lambda g, i: F.when(g.isin(marks), i))).alias("places"))
+              .select("id", F.xxhash64("text").alias("key"), "own", "places", F.when(
+                  F.size("places") > 0, F.regexp_extract_all("text", F.lit(WORD_AND_GAP), F.lit(0))).alias("written")))
+    # The outer form keeps the optimizer from computing the bigrams a second time, in a filter for empty arrays.
+    near = (places.select("id", "key", "own", "written", F.explode_outer("places").alias("at")).where(F.col("at").isNotNull())
+            .withColumn("low", F.greatest(F.lit(0), F.col("at") - reach))
+            .select("id", "key", "at", "low", F.element_at("own", F.col("at") + 1).alias("gram"),
+                    F.slice("own", F.col("low") + 1, 2 * reach + 1).alias("own"),
+                    F.slice("written", F.col("low") + 1, 2 * reach + 2).alias("written"))
+            .withColumn("at", F.col("at") - F.col("low")))
+    shared = F.array_compact(F.transform("own", lambda g, i: F.when(
+        (F.abs(i - F.col("at")) < F.col("most")) & F.array_contains("grams", g), i)))
+    breaks = F.array_compact(F.transform("written", lambda w, k: F.when(w.contains("\n"), k)))
+    lines = F.transform("shared", lambda i: F.struct(
+        i.alias("at"), F.coalesce(F.array_max(F.filter("breaks", lambda k: k < i)) + 1, F.lit(0)).alias("begin"),
+        F.coalesce(F.array_min(F.filter("breaks", lambda k: k > i)), F.size("written") - 1).alias("end")))
+    pairs = (near.join(wanted, "gram").withColumn("shared", shared).where(F.size("shared") >= F.col("needed"))
+             .withColumn("breaks", breaks).withColumn("shared", lines))
+
+    def similar(first: Column, i: Column) -> Column:
+        """The best passage from a shared bigram to a later one, with its own length and the one it counts for."""
+        def passage(last: Column, j: Column) -> Column:
+            n = last["at"] - first["at"] + 1
+            counted = F.greatest(n, F.least("width", last["end"] - first["begin"]))
+            return F.when((first["at"] <= F.col("at")) & (last["at"] >= F.col("at")), F.struct(
+                (2 * (j - i + 1) / (counted + F.col("width"))).alias("dice"), n.alias("n"), first["at"].alias("first"),
+                (counted - n).alias("missing")))
+        return F.array_max(F.transform("shared", passage))
+
+    found = (pairs.withColumn("best", F.array_max(F.transform("shared", similar)))
+             .withColumn("passage", F.array_distinct(F.slice("own", F.col("best.first") + 1, F.col("best.n"))))
+             .withColumn("common", F.size(F.array_intersect("passage", "grams")))
+             .withColumn("all", F.size("passage") + F.col("best.missing") + F.size("grams"))
+             .withColumn("dice", 2 * F.col("common") / F.col("all")).where(F.col("dice") >= dice))
+    written = F.array_join(F.slice("written", F.col("best.first") + 1, F.col("best.n") + 1), "")
+    spans = found.select("id", "key", F.struct(
+        (F.col("all") - 3 * F.col("common")).alias("rank"), (-F.col("dice")).alias("less"), "licence",
+        (F.col("low") + F.col("best.first")).alias("first"), (F.col("low") + F.col("best.first") + F.col("best.n")).alias("end"),
+        F.regexp_replace(written, NO_WORD + r"\z", "").alias("passage")).alias("span"))
+    ranked = spans.groupBy("id", "key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    apart = F.aggregate("spans", F.slice("spans", 1, 0), lambda kept, s: F.when(
+        F.exists(kept, lambda k: (k["first"] < s["end"]) & (s["first"] < k["end"])), kept).otherwise(F.concat(kept, F.array(s))))
+    return (ranked.select("id", F.explode(apart).alias("s"))
+            .select(F.col("id").alias(id), "s.passage", "s.licence", (-F.col("s.less")).alias("dice")).distinct())

@@ -93,3 +93,17 @@ def test_licence_statements(spark):
     got = {(r.doc_id, r.licence, round(r.dice, 3)) for r in licence_statements(docs).collect()}
     assert got == {(1, "MIT", 1.0), (2, "CC-BY-NC-4.0", 1.0)}
     assert licence_statements(docs, templates=[]).count() == 0
+
+
+def test_licence_statements_inside_lines_and_across_them(spark):
+    notice = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+              "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation "
+              "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to "
+              "permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:")
+    prose = "Some words about the weather and the sea.\n" * 30
+    docs = spark.createDataFrame([
+        (1, "The code is on our server and is released under the MIT License, see the file there for details."),
+        (2, prose + notice + "\n" + prose), (3, prose + "It was released under the new rules.")], "doc_id long, text string")
+    got = {r.doc_id: r for r in licence_statements(docs).collect()}
+    assert {i: (r.licence, r.dice) for i, r in got.items()} == {1: ("MIT", 1.0), 2: ("MIT", 1.0)}
+    assert got[1].passage == "released under the MIT License" and got[2].passage == notice[:-1]
