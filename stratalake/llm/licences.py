@@ -21,30 +21,80 @@ from stratalake.llm.decontamination import word_grams, words_of
 
 NO_WORD = r"[^\p{L}\p{N}]+"
 WORD_AND_GAP = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
+# Names in short statements, by SPDX licence id.
+NAMES = {
+    "MIT": "MIT License", "ISC": "ISC License", "Zlib": "zlib License", "Unlicense": "Unlicense",
+    "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License",
+    "Apache-1.1": "Apache License, Version 1.1", "Apache-2.0": "Apache License, Version 2.0",
+    "MPL-1.1": "Mozilla Public License, Version 1.1", "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "EPL-1.0": "Eclipse Public License, Version 1.0", "EPL-2.0": "Eclipse Public License, Version 2.0",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+}
+GNU = [("GPL", "General", "1.0"), ("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Library General", "2.0"),
+       ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0")]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+PERMISSION = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+              "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+              "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+              "Software, and to permit persons to whom the Software is furnished to do so")
+REDISTRIBUTION = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                  "the following conditions are met:")
+BSD_CONDITIONS = (f"{REDISTRIBUTION} 1. Redistributions of source code must retain the above copyright notice, this list of "
+                  "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+                  "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+                  "provided with the distribution.")
+ANY_PURPOSE = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+               "granted")
+
+
+def _gnu(short: str, kind: str, version: str) -> list[tuple[str, str]]:
+    """Statements and notices of one version of a GNU licence, alone and with later ones."""
+    name, number = f"GNU {kind} Public License", version.removesuffix(".0")
+    only, later = f"{short}-{version}-only", f"{short}-{version}-or-later"
+    notice = (f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+              "published by the Free Software Foundation")
+    return [(only, f"This work is licensed under the {name}, version {number}."),
+            (later, f"This work is licensed under the {name}, version {number} or later."),
+            (later, f"This work is licensed under the {name}, version {number} or any later version."),
+            (only, f"{notice}, version {number} of the License."),
+            (later, f"{notice}, either version {number} of the License, or (at your option) any later version.")]
+
+
+def _creative_commons(short: str, name: str) -> list[tuple[str, str]]:
+    return [(f"CC-{short}-{version}", statement)
+            for version, port in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+            for statement in (f"Licensed under CC {short} {version}.", "This work is licensed under a Creative Commons "
+                              f"{name if version == '4.0' else name.replace('Derivatives', 'Derivs')} {version} {port} License.")]
+
+
 # Usual short statements and notices, by SPDX licence id.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    *[(licence, f"{how} under the {name}.") for licence, name in NAMES.items() for how in ("Released", "Licensed")],
+    *[template for licence in GNU for template in _gnu(*licence)],
+    *[template for licence in CREATIVE_COMMONS.items() for template in _creative_commons(*licence)],
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-            "following conditions:"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
-                         "the GNU General Public License as published by the Free Software Foundation, either version "
-                         "3 of the License, or (at your option) any later version."),
+    ("MIT", f"{PERMISSION}, subject to the following conditions:"),
+    ("MIT-0", f"{PERMISSION}."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    # By itself, the opening sentence stands for the more usual of the two.
+    ("BSD-3-Clause", REDISTRIBUTION),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", f"{BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be "
+                     "used to endorse or promote products derived from this software without specific prior written permission."),
+    ("ISC", f"{ANY_PURPOSE}, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", f"{ANY_PURPOSE}."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions:"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                "2.0 which is available at"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is dedicated to the public domain under the Creative Commons CC0 1.0 Universal."),
 ]
 
 

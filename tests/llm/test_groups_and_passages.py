@@ -107,3 +107,29 @@ def test_licence_statements_inside_lines_and_across_them(spark):
     got = {r.doc_id: r for r in licence_statements(docs).collect()}
     assert {i: (r.licence, r.dice) for i, r in got.items()} == {1: ("MIT", 1.0), 2: ("MIT", 1.0)}
     assert got[1].passage == "released under the MIT License" and got[2].passage == notice[:-1]
+
+
+def test_licences_get_their_own_names(spark):
+    notice = ("This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} Public License\n"
+              "as published by the Free Software Foundation; either version {}\nof the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list "
+           "of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright "
+           "notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided "
+           "with the distribution.\n\n")
+    texts = {
+        "GPL-2.0-or-later": notice.format("program", "General", "2"), "GPL-3.0-or-later": notice.format("program", "General", "3"),
+        "LGPL-2.1-or-later": notice.format("library", "Lesser General", "2.1"),
+        "LGPL-3.0-or-later": notice.format("library", "Lesser General", "3"),
+        "AGPL-3.0-or-later": notice.format("program", "Affero General", "3"),
+        "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
+        "BSD-2-Clause": bsd + "THIS SOFTWARE IS PROVIDED AS IS.",
+        "BSD-3-Clause": bsd + "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse "
+                              "or promote products derived from\n   this software without specific prior written permission.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+               "provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert sorted((r.doc_id, r.licence) for r in licence_statements(docs).collect()) == sorted((k, k) for k in texts)
