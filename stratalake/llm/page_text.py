@@ -44,13 +44,13 @@ WRAPPER_WORDS = {"no", "has", "with", "without"}
 BROADCAST_HOSTS = 200_000
 
 
-def _side_word(names: list[str]) -> str | None:
-    """The word that marks an element as standing beside the article, if any."""
+def _side_word(names: list[str], inside: bool) -> str | None:
+    """The word that marks an element as standing beside the article, if any; ``inside`` one, a header belongs to it."""
     for name in names:
         words = re.split(r"[-_]+|(?<=[a-z])(?=[A-Z])", name)
         if words[0].lower() not in WRAPPER_WORDS:
             for word in (words[0].lower(), words[-1].lower()):
-                if word in SIDE_WORDS:
+                if word in SIDE_WORDS and not (inside and word == "header"):
                     return word
     return None
 
@@ -85,15 +85,13 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         found = {k.lower(): (a or b or c) for k, a, b, c in NAMES.findall(m[4])}
         names = " ".join(found.values()).split()
+        inside = any(t in ("article", "main") for t, _, _ in stack)
         if tag in BLOCKS:
-            hidden = _side_word(names) is not None
+            hidden = _side_word(names, inside) is not None
             continue
-        inside = any(t in ("article", "main") for t, _, _ in stack)
-        side = None if tag in ("html", "body", "main") else _side_word(names)
+        side = None if tag in ("html", "body", "main") else _side_word(names, inside)
         if tag in SIDE_TAGS and not (tag == "header" and inside):
             side = side or tag
-        if tag == "header" and inside and side == "header":
-            side = None
         if tag in ("main", "article") and not side:
             # A wrapper with a misleading name does not hide the article in it; comments may hold articles.
             stack = [(t, s, w if w and w.startswith(("comment", "repl", "disqus")) else None) for t, s, w in stack]

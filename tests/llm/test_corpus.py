@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from stratalake.llm.backoff_scores import backoff_scores
 from stratalake.llm.mixing import mix_sources
-from stratalake.llm.page_text import extract_main_text
+from stratalake.llm.page_text import extract_main_text, main_text
 
 
 @pytest.mark.parametrize("shard_docs", [200_000, 50])
@@ -63,6 +63,12 @@ def test_page_text_follows_the_hosts_path(spark):
     assert got == {1: text, 2: text, 3: text, 4: "", 5: "", 6: "plain <text>", 7: "\n".join([text] * 9)}
 
 
+def test_page_text_keeps_headers_of_the_article():
+    page = ("<body><div class='site-header'>Site</div><article><div class='entry-header'><h1 class='page-header'>Title</h1>"
+            "<p>By line</p></div><h2 class='section-header'>Part</h2><p>Text.</p><h3 class='header related'>More</h3></article></body>")
+    assert main_text(page, None) == "Title\nBy line\nPart\nText."
+
+
 def test_backoff_scores_equal_brute_force(spark):
     texts = {1: "a b c a b", 2: "A b d", 3: "e", 4: None, 5: "", 6: "a b c x", 7: "y z y z y z", 8: "b b a b b"}
     docs = {i: (t or "").lower().split() for i, t in texts.items()}
