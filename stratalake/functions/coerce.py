@@ -14,8 +14,9 @@ from stratalake.schemas import NUMBER_SQL
 # Characters stripped from both ends of a number or date before coercion.
 EDGE_CHARS = " \t\r"
 
-# A whole or decimal number with optional sign and exponent ("1e3", "-2.5", "000123").
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A whole or decimal number with optional sign ("-2.5", "000123"), and the same with an exponent ("1e3").
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+NUMBER_WITH_EXPONENT = PLAIN_NUMBER.removesuffix(r"\z") + r"[eE][+-]?[0-9]+\z"
 
 # ISO calendar date text.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -39,9 +40,12 @@ def coerce_number(c) -> Column:
     """
     t = strip_edges(c)
     # A negative exponent beyond the text's length leaves less than half: no need to expand the number.
+    # Only texts with such an exponent reach the cast to int, as a cast that fails is slow.
     shift = F.regexp_extract(t, r"[eE]-0*([0-9]+)\z", 1)
-    vanishes = (F.length(shift) > 9) | (F.coalesce(shift.try_cast("int"), F.lit(0)) > F.length(t))
-    return F.when(t.rlike(NUMBER_PATTERN), F.when(vanishes, F.lit(0).cast(NUMBER_SQL)).otherwise(t.try_cast(NUMBER_SQL)))
+    vanishes = F.when(shift != "", (F.length(shift) > 9) | (shift.try_cast("int") > F.length(t))).otherwise(False)
+    return (F.when(t.rlike(PLAIN_NUMBER), t.try_cast(NUMBER_SQL))
+            .when(t.rlike(NUMBER_WITH_EXPONENT),
+                  F.when(vanishes, F.lit(0).cast(NUMBER_SQL)).otherwise(t.try_cast(NUMBER_SQL))))
 
 
 def coerce_date(c) -> Column:
