@@ -55,11 +55,16 @@ def is_space(codes: np.ndarray) -> np.ndarray:
     return (codes == 32) | ((codes >= 9) & (codes <= 13))
 
 
+def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end (exclusive) of every run of true values."""
+    padded = np.concatenate(([False], inside, [False]))
+    edges = np.flatnonzero(padded[1:] != padded[:-1])
+    return edges[::2], edges[1::2]
+
+
 def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end (exclusive) of every word."""
-    inside = np.concatenate(([False], ~is_space(codes), [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return edges[::2], edges[1::2]
+    return runs(~is_space(codes))
 
 
 def lower_ascii(codes: np.ndarray) -> np.ndarray:
@@ -68,7 +73,7 @@ def lower_ascii(codes: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(n: int, base: int) -> np.ndarray:
+def powers(n: int, base: int) -> np.ndarray:
     factors = np.full(n, base, dtype=U)
     factors[0] = 1
     return np.cumprod(factors, dtype=U)
@@ -77,9 +82,9 @@ def _powers(n: int, base: int) -> np.ndarray:
 def span_hashes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of the characters of each span, wherever the span lies."""
     size = 1 << max(16, int(len(codes)).bit_length())
-    terms = mixed(codes.astype(U) + U(1)) * _powers(size, BASE)[:len(codes)]
+    terms = mixed(codes.astype(U) + U(1)) * powers(size, BASE)[:len(codes)]
     prefix = np.concatenate((np.zeros(1, dtype=U), np.cumsum(terms, dtype=U)))
-    return mixed((prefix[end] - prefix[begin]) * _powers(size, BASE_INVERSE)[begin])
+    return mixed((prefix[end] - prefix[begin]) * powers(size, BASE_INVERSE)[begin])
 
 
 def word_hashes(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

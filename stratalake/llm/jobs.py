@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.llm.backoff_scores import backoff_scores
+from stratalake.llm.collocations import phrase_collocations
 from stratalake.llm.decontamination import benchmark_passages
 from stratalake.llm.language_id import fit_language_model, language_of
 from stratalake.llm.licences import licence_statements
@@ -18,6 +19,9 @@ from stratalake.llm.near_duplicates import near_duplicate_groups
 from stratalake.llm.page_text import extract_main_text
 from stratalake.llm.quality import fit_log_ratios, judged
 from stratalake.llm.secrets import KINDS, fit_secret_model, secret_spans
+from stratalake.llm.sharding import write_shuffled_shards
+from stratalake.llm.spelling import spelling_variants, word_counts
+from stratalake.llm.storage import new_path
 from stratalake.llm.toxicity import fit_toxicity_model, toxicity
 
 
@@ -100,3 +104,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity_model(docs, _table(spark, folder, "labels").where(_fold(3) != 1))
     return (docs.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity(model)("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of all documents in random order, written with their texts: each document's shard and place in it."""
+    shards = write_shuffled_shards(_table(spark, folder, "documents"), new_path(spark, "shards"), 8)
+    text = F.coalesce("text", F.lit(""))
+    return shards.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of two to four words of each language that occur 30 times or more."""
+    return phrase_collocations(_table(spark, folder, "documents"))
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word; one occurrence in 97 loses a letter first, so that some words are surely misspelt."""
+    return spelling_variants(word_counts(_table(spark, folder, "documents"), slips=97))
