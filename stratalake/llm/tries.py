@@ -46,8 +46,8 @@ def _levels(labels: np.ndarray, lengths: np.ndarray, radix: int) -> tuple[np.nda
 def build_double_array(labels: np.ndarray, lengths: np.ndarray, radix: int) -> DoubleArray:
     """A trie of the sequences in the rows of ``labels``, whose values are below ``radix``; ``lengths`` has their lengths.
 
-    States with many children are placed first, each at the first free place
-    that fits; those with one child take what is left.
+    States with many children are placed first, each at the next place that
+    fits; those with one child fill the gaps.
     """
     parent, mark, last = _levels(labels, lengths, radix)
     children = np.bincount(parent[1:], minlength=len(parent))
@@ -55,10 +55,10 @@ def build_double_array(labels: np.ndarray, lengths: np.ndarray, radix: int) -> D
     slot, base = np.zeros(len(parent), dtype=np.int64), np.zeros(len(parent), dtype=np.int64)
     used = np.zeros(2 * len(parent) + 4 * radix, dtype=bool)
     used[:radix] = True  # bases are never negative, and the root is at 0
-    start = radix
+    at = radix
     for node in np.argsort(-children, kind="stable")[:int((children > 1).sum())]:
         kids = slice(first[node], first[node] + children[node])
-        own, at = mark[kids], start
+        own = mark[kids]
         while True:
             if at + TRIES + 2 * radix > len(used):
                 used = np.concatenate((used, np.zeros(len(used), dtype=bool)))
@@ -67,11 +67,10 @@ def build_double_array(labels: np.ndarray, lengths: np.ndarray, radix: int) -> D
             if len(free):
                 break
             at += TRIES
+        at += free[0]
         base[node] = places[free[0]]
         slot[kids] = base[node] + own
         used[slot[kids]] = True
-        if used[start:start + TRIES].mean() > 0.9:
-            start += TRIES
     single = np.flatnonzero(children == 1)
     left = radix + np.flatnonzero(~used[radix:])
     if len(left) < len(single):
