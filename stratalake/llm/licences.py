@@ -12,7 +12,8 @@ when other words follow.
 
 from __future__ import annotations
 
-from math import ceil
+from collections import Counter
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -98,10 +99,26 @@ TEMPLATES = [
 ]
 
 
-def _marks(template: Row, needed: int) -> list[int]:
-    """Bigrams of which every passage with ``needed`` of the template's has one; those with long words, which are rare."""
-    length = {gram: len(a) + len(b) for gram, a, b in zip(template.all_grams, template.words, template.words[1:], strict=False)}
-    return sorted(length, key=lambda gram: (-length[gram], gram))[:len(length) - needed + 1]
+def _marks(template: Row, needed: int, sharing: Counter[int]) -> list[int]:
+    """Bigrams of which every passage with ``needed`` of the template's has one; those that cost the fewest comparisons.
+
+    Bigrams of long words are rare: each further letter is taken to halve their
+    number.  ``sharing`` tells how many templates have a bigram.
+    """
+    cost = {gram: log2(sharing[gram]) - len(a) - len(b)
+            for gram, a, b in zip(template.all_grams, template.words, template.words[1:], strict=False)}
+    return sorted(cost, key=lambda gram: (cost[gram], gram))[:len(cost) - needed + 1]
+
+
+def _computed(df: DataFrame, **values: Column) -> DataFrame:
+    """``df`` with new or changed columns that are computed once for each row.
+
+    The optimizer copies a plain column's expression to every place that uses
+    it, even into functions that run for each element of an array; it does not
+    look behind a generated row.
+    """
+    made = df.withColumn("_made", F.explode_outer(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
+    return made.select(*[c for c in df.columns if c not in values], "_made.*")
 
 
 def licence_statements(docs: DataFrame, id: str = "doc_id", text: str = "text",
@@ -118,14 +135,14 @@ def licence_statements(docs: DataFrame, id: str = "doc_id", text: str = "text",
     known = (spark.createDataFrame(templates if templates is not None else TEMPLATES, "licence string, template string")
              .select("licence", words_of("template").alias("words"))
              .withColumn("all_grams", word_grams("words", 2)).where("size(all_grams) > 0").collect())
-    least, rows = dice / (2 - dice), []
+    least, rows, sharing = dice / (2 - dice), [], Counter(gram for t in known for gram in set(t.all_grams))
     for t in known:
         grams = list(dict.fromkeys(t.all_grams))
         needed = max(1, ceil(least * len(grams) - 1e-9))
-        rows += [(mark, t.licence, grams, len(t.all_grams), needed, int(len(t.all_grams) / least)) for mark in _marks(t, needed)]
+        rows += [(mark, t.licence, grams, len(t.all_grams), needed, int(len(t.all_grams) / least)) for mark in _marks(t, needed, sharing)]
     wanted = F.broadcast(spark.createDataFrame(
         rows, "gram bigint, licence string, grams array<bigint>, width int, needed int, most int"))
-    marks, reach = sorted({r[0] for r in rows}), max((r[5] for r in rows), default=0)
+    marks, reach = sorted({r[0] for r in rows}), max((r[3] + r[5] for r in rows), default=0)
 
     split = F.transform(F.array_remove(F.split(text, NO_WORD), ""), F.lower)
     places = (docs.select(F.col(id).alias("id"), F.col(text).alias("text"), split.alias("words"))
@@ -146,8 +163,15 @@ def licence_statements(docs: DataFrame, id: str = "doc_id", text: str = "text",
     lines = F.transform("shared", lambda i: F.struct(
         i.alias("at"), F.coalesce(F.array_max(F.filter("breaks", lambda k: k < i)) + 1, F.lit(0)).alias("begin"),
         F.coalesce(F.array_min(F.filter("breaks", lambda k: k > i)), F.size("written") - 1).alias("end")))
-    pairs = (near.join(wanted, "gram").withColumn("shared", shared).where(F.size("shared") >= F.col("needed"))
-             .withColumn("breaks", breaks).withColumn("shared", lines))
+    # A passage reaches up to ``most`` bigrams from the mark, and its lines count up to ``width`` more.
+    around = F.slice("own", F.greatest(F.lit(0), F.col("at") - F.col("most")) + 1, 2 * F.col("most") + 1)
+    reaching = F.col("most") + F.col("width")
+    pairs = near.join(wanted, "gram").where(F.size(F.array_intersect(around, "grams")) >= F.col("needed"))
+    cut = F.greatest(F.lit(0), F.col("at") - reaching)
+    pairs = _computed(pairs, own=F.slice("own", cut + 1, 2 * reaching + 1), written=F.slice("written", cut + 1, 2 * reaching + 2),
+                      at=F.col("at") - cut, low=F.col("low") + cut)
+    pairs = _computed(pairs, shared=shared, breaks=breaks).where(F.size("shared") >= F.col("needed"))
+    pairs = _computed(pairs, shared=lines)
 
     def similar(first: Column, i: Column) -> Column:
         """The best passage from a shared bigram to a later one, with its own length and the one it counts for."""
@@ -159,8 +183,8 @@ def licence_statements(docs: DataFrame, id: str = "doc_id", text: str = "text",
                 (counted - n).alias("missing")))
         return F.array_max(F.transform("shared", passage))
 
-    found = (pairs.withColumn("best", F.array_max(F.transform("shared", similar)))
-             .withColumn("passage", F.array_distinct(F.slice("own", F.col("best.first") + 1, F.col("best.n"))))
+    best = _computed(pairs, best=F.array_max(F.transform("shared", similar)))
+    found = (_computed(best, passage=F.array_distinct(F.slice("own", F.col("best.first") + 1, F.col("best.n"))))
              .withColumn("common", F.size(F.array_intersect("passage", "grams")))
              .withColumn("all", F.size("passage") + F.col("best.missing") + F.size("grams"))
              .withColumn("dice", 2 * F.col("common") / F.col("all")).where(F.col("dice") >= dice))
