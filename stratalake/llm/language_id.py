@@ -68,7 +68,7 @@ def fit_language_model(docs: DataFrame, id: str = "doc_id", text: str = "text",
     """Fit on at most ``per_language`` labelled texts of each language, drawn by a hash of their ids.
 
     Rows with a NULL id, text or language are not used.  Landmarks are taken
-    from all languages alike.
+    from all languages alike, each from any place in its text.
     """
     known = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     known = known.where(F.col("text").isNotNull())
@@ -83,7 +83,8 @@ def fit_language_model(docs: DataFrame, id: str = "doc_id", text: str = "text",
         order.append((turn[r.lang], i))
     chosen = [rows[i].text for _, i in sorted(order)[:landmarks]]
     marks, of, _ = _presence(chosen)
-    marks = marks[np.unique(of, return_index=True)[1]]
+    _, first, pieces = np.unique(of, return_index=True, return_counts=True)
+    marks = marks[first + np.random.default_rng(0).integers(pieces)]
     described, answers = [], []
     texts = [r.text for r in rows]
     place = np.array([languages.index(r.lang) for r in rows])

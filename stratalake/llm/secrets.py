@@ -4,13 +4,15 @@ Three patterns find assigned passwords and tokens, access key ids and long
 hexadecimal strings.  Beyond them, every long run of key characters is scored by
 two first-order Markov chains over characters, one trained on random strings and
 one on ordinary words and identifiers; a run is a secret when the log-likelihood
-ratio speaks clearly for chance.
+ratio speaks clearly for chance.  So is a part of a run: a key behind a long path.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 ORDINARY = re.compile(r"[A-Za-z0-9+/_.=-]{4,}")
+# Length of the shortest random string.
+SHORTEST = 20
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -75,22 +79,40 @@ class SecretModel:
         at = self.place[np.frombuffer(text.encode("ascii"), dtype=np.uint8)]
         return at[:-1], at[1:]
 
-    def is_secret(self, run: str) -> bool:
-        return float(self.ratio[self._pairs(run)].mean()) >= self.least
+    def random_parts(self, run: str) -> list[tuple[int, int]]:
+        """Random stretches of ``SHORTEST`` characters, joined where they overlap; the whole run if no stretch speaks against it."""
+        ratios, width = self.ratio[self._pairs(run)], SHORTEST - 1
+        sums = np.concatenate(([0], np.cumsum(ratios)))
+        means = (sums[width:] - sums[:-width]) / width
+        if ratios.mean() >= self.least and means.min() >= 0:
+            return [(0, len(run))]
+        begin = np.flatnonzero(means >= self.least)
+        if not len(begin):
+            return []
+        apart = np.flatnonzero(np.diff(begin) > SHORTEST)
+        parts = zip(begin[np.append(0, apart + 1)].tolist(), (begin[np.append(apart, len(begin) - 1)] + width).tolist())
+        # At both ends, ordinary characters are left out.
+        return [(first + int(sums[first:first + width].argmin()), last - width + 2 + int(sums[last - width + 1:last + 1].argmax()))
+                for first, last in parts]
 
     def spans(self, text: str) -> list[tuple[int, str, int]]:
         """Pattern spans, and random runs that none of them covers whole, by start and then kind.
 
         Where a run as a whole is not random, what patterns leave of it is scored by itself.
         """
-        known = pattern_spans(text)
+        known = sorted(pattern_spans(text))
+        starts, reach = [start for start, _, _ in known], list(accumulate((end for _, _, end in known), max))
         rest, spans = _blanked(text, known), list(known)
         for m in RUN.finditer(text):
-            if any(start <= m.start() and m.end() <= end for start, _, end in known):
+            before = bisect_right(starts, m.start())
+            if before and reach[before - 1] >= m.end():
                 continue
-            found = [m] if self.is_secret(m.group()) else [
-                part for part in RUN.finditer(rest, *m.span()) if part.span() != m.span() and self.is_secret(part.group())]
-            spans += [(part.start(), "random", part.end()) for part in found]
+            found = self.random_parts(m.group())
+            if found == [(0, m.end() - m.start())]:
+                spans.append((m.start(), "random", m.end()))
+                continue
+            for part in RUN.finditer(rest, *m.span()):
+                spans += [(part.start() + start, "random", part.start() + end) for start, end in self.random_parts(part.group())]
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from stratalake.llm import jobs
 from stratalake.llm.language_id import fit_language_model, keep_identified, language_of
 from stratalake.llm.quality import fit_log_ratios, judged, quality_measures
+from stratalake.llm.sampling import training_rows
 from stratalake.llm.secrets import SecretModel, mask_secrets, random_strings, secret_spans
 from stratalake.llm.toxicity import fit_toxicity_model, toxicity
 
@@ -100,3 +101,31 @@ def test_secrets_beside_patterns():
         assert any(kind == "random" and start <= 3 + len(digits) and end == len(text) - 4 for start, kind, end in spans)
     assert [s[1] for s in model.spans(f"token={key}")] == ["assign"]
     assert [s[1] for s in model.spans("documentation/1234567890123456789/international")] == ["hex"]
+
+
+def test_keys_behind_ordinary_text():
+    # All keys and paths here are made up for the test.
+    parts = ["usr", "share", "documentation", "international", "configuration", "packages", "include", "readme"]
+    paths = ["/".join(parts[i % 8:] + parts[:i % 8]) for i in range(200)]
+    model = SecretModel([(s, False) for s in paths] + [(s, True) for s in random_strings(500)])
+    for key in random_strings(40, seed=7):
+        for text in (f"{paths[3]}/{paths[5]}/{key}", f"{key}/{paths[3]}", f"{paths[1]}/{key}/{paths[2]}"):
+            (start, kind, end), = [s for s in model.spans(text) if s[1] == "random"]
+            at = text.index(key)
+            assert start <= at + 4 and end >= at + len(key) - 4 and end - start <= len(key) + 2 * 19
+    assert model.spans("/".join(paths)) == []
+
+
+def test_long_texts_take_linear_time():
+    model = SecretModel([("documentation", False)] * 50 + [(s, True) for s in random_strings(50)])
+    # Made-up hexadecimal numbers and a very long run.
+    spans = model.spans("0123456789abcdef0 x" * 100_000 + " " + "documentation" * 100_000)
+    assert len(spans) == 100_000
+
+
+def test_training_rows_take_one_row_of_a_repeated_id(spark):
+    rows = [(1, f"text {i}", "a") for i in range(60)] + [(i, "text", "b") for i in range(2, 40)] + [(99, None, None)]
+    docs = spark.createDataFrame(rows, "id bigint, text string, label string")
+    got = training_rows(docs.select("id", "text"), docs, "id", "label", 5).collect()
+    assert sorted(r.label for r in got) == ["a"] + ["b"] * 5
+    assert [r.text for r in got if r.id == 1] == ["text 0"]
