@@ -24,21 +24,31 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratalake.llm.storage import stored
 
-UNREAD = "script|style|noscript|template|iframe|svg|button|select|textarea|title|object|canvas"
-MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.DOTALL | re.IGNORECASE)
+UNREAD = set("script style noscript template iframe svg button select textarea title object canvas".split())
+# A start tag of one of these ends the one before, if that has no end tag.
+UNNESTED = {"button", "select"}
+# A tag without a closing sign reaches to the next tag.  Possessive quantifiers keep odd quotes from costing more than one look.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>?"""
+                    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^<>"'])*+(?=>)|[^<>]*+)>?""", re.DOTALL)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Elements that hold blocks and have an end tag of their own.
 CONTAINERS = set("""html body main article section div nav header footer aside form table ul ol dl figure blockquote
     details dialog fieldset menu center""".split())
 # Elements that end a block of text but may lack an end tag.
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr caption figcaption address legend summary option".split())
+# What ends such an element, besides its end tag: the next of its kind, or any block for those that hold none.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+            "caption": {"caption"}, "figcaption": {"figcaption"}, "summary": {"summary"}, "legend": {"legend"}}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 SIDE_TAGS = set("nav header footer aside form menu dialog".split())
 # Words in a class, id or role that mark something beside the article.
 SIDE_WORDS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie
     cookies consent gdpr notice alert sidebar complementary menu nav navbar navigation breadcrumb breadcrumbs toolbar
     header masthead footer contentinfo comment comments disqus respond replies share sharing social related recommended
     newsletter subscribe signup login popup modal overlay dialog widget pagination pager search form""".split())
+# Elements within a line, and words in their classes, that may mark an advert.
+INLINE = {"span", "a", "ins"}
+ADVERT_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion".split())
 WRAPPER_WORDS = {"no", "has", "with", "without"}
 # Hosts whose winning path is sent to every task; with more hosts, pages and paths are joined by host.
 BROADCAST_HOSTS = 200_000
@@ -55,11 +65,34 @@ def _side_word(names: list[str], inside: bool) -> str | None:
     return None
 
 
+def _names(tag: str, attributes: dict[str, str]) -> list[str]:
+    """Class, id and role names.  Ids of headings and sections are often made from their text, so only single words of sections count."""
+    id = attributes.get("id", "")
+    if tag in HEADINGS or tag == "section" and re.search(r"[-_\s]", id):
+        id = ""
+    return " ".join([attributes.get("class", ""), id, attributes.get("role", "")]).split()
+
+
+def _tags(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it is an end tag, and attributes of all tags; comments and unread elements have no name."""
+    at, endless = 0, set()
+    while m := MARKUP.search(page, at):
+        tag, at = (m[2] or "").lower(), m.end()
+        if tag in UNREAD and not m[1] and not m[3].endswith("/") and tag not in endless:
+            closing = re.compile(rf"<{'/?' if tag in UNNESTED else '/'}{tag}(?=[\s/>])[^<>]*+>?", re.IGNORECASE).search(page, at)
+            if closing is None:
+                endless.add(tag)
+            elif closing[0][1] == "/":
+                at, tag = closing.end(), ""
+        yield m.start(), at, tag, bool(m[1]), m[3] or ""
+
+
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """Container path and text of every block, in page order, without what stands beside the article."""
     stack: list[tuple[str, str, str | None]] = []  # tag, path step, why its text is left out
     words: list[str] = []
-    hidden, done = False, 0
+    hidden: tuple[str, int] | None = None  # a block beside the article, and the number of containers around it
+    advert, depth, done = "", 0, 0  # an advert within a line, and how many elements of its kind are open
 
     def block() -> Iterator[tuple[tuple[str, ...], str]]:
         text = " ".join("".join(words).split())
@@ -67,27 +100,37 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if text:
             yield tuple(step for _, step, _ in stack), text
 
-    for m in MARKUP.finditer(page):
-        if not hidden and not any(side for _, _, side in stack):
-            words.append(html.unescape(page[done:m.start()]))
-        done = m.end()
-        tag = (m[3] or "").lower()
+    for start, end, tag, is_end, attributes in _tags(page):
+        if not hidden and not advert and not any(side for _, _, side in stack):
+            words.append(html.unescape(page[done:start]))
+        done = end
         if tag == "br":
             words.append(" ")
+        named = not is_end and (tag in CONTAINERS or tag in BLOCKS or tag in INLINE)
+        found = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(attributes)} if named else {}
         if tag not in CONTAINERS and tag not in BLOCKS:
+            if tag == advert:
+                depth += -1 if is_end else 1
+                advert = advert if depth else ""
+            elif tag in INLINE and found and not advert and _side_word(found.get("class", "").split(), True) in ADVERT_WORDS:
+                advert, depth = tag, 1
             continue
         yield from block()
-        hidden = False
-        if m[2]:
+        advert = ""
+        if is_end:
             at = max((i for i, entry in enumerate(stack) if entry[0] == tag), default=None)
             if at is not None:
                 del stack[at:]
+            if hidden and (hidden == (tag, len(stack)) or len(stack) < hidden[1]):
+                hidden = None
             continue
-        found = {k.lower(): (a or b or c) for k, a, b, c in NAMES.findall(m[4])}
-        names = " ".join(found.values()).split()
+        if hidden and hidden[1] == len(stack) and (hidden[0] not in ENDED_BY or tag in ENDED_BY[hidden[0]]):
+            hidden = None
+        names = _names(tag, found)
         inside = any(t in ("article", "main") for t, _, _ in stack)
         if tag in BLOCKS:
-            hidden = _side_word(names, inside) is not None
+            if not hidden and tag != "hr" and _side_word(names, inside):
+                hidden = tag, len(stack)
             continue
         side = None if tag in ("html", "body", "main") else _side_word(names, inside)
         if tag in SIDE_TAGS and not (tag == "header" and inside):
@@ -97,8 +140,8 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             stack = [(t, s, w if w and w.startswith(("comment", "repl", "disqus")) else None) for t, s, w in stack]
         label = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in found.get("class", "").split()})])
         stack.append((tag, label, side))
-    if not hidden and not any(side for _, _, side in stack):
-        words.append(html.unescape(re.sub(r"<[^<>]*\Z", "", page[done:])))
+    if not hidden and not advert and not any(side for _, _, side in stack):
+        words.append(html.unescape(page[done:]))
     yield from block()
 
 

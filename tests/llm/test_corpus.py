@@ -1,6 +1,7 @@
 """Mixing, page texts, backoff scores and the pipeline on small made-up tables."""
 
 import math
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -69,6 +70,29 @@ def test_page_text_keeps_headers_of_the_article():
     assert main_text(page, None) == "Title\nBy line\nPart\nText."
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p>One <svg class='i'/> two.</p><p>Three.</p>", "One two.\nThree."),
+    ("<p>One <svg-icon></svg-icon> two.</p><p>Three.</p>", "One two.\nThree."),
+    ("<p>One <button>two.</p><p>Three.</p><button>Buy</button>", "One two.\nThree."),
+    ("<p>One <select><option>x</select> two.</p><script>if (a<b) '<p>no</p>'</script>", "One two."),
+    ("<main><h2 id='related-work'>Related work</h2><section id='related-work'><p>Text.</p></section></main>", "Related work\nText."),
+    ("<main><p>Text.</p><section id='comments'><p>First!</p></section></main>", "Text."),
+    ("<table><tr class='ad'><td>Buy now</td></tr><tr><td>Kept</td></tr></table>", "Kept"),
+    ("<ul><li class='share'><p>Share it</p><ul><li>here</ul><li>Kept</ul><p>Also</p>", "Kept\nAlso"),
+    ("<p>See <span class='advert'>Buy <span>it</span></span> this</p>", "See this"),
+    ("<p title='a > b' class=x>1 &lt; 2 <!-- <p>no</p> --> end <a href='x", "1 < 2 end"),
+])
+def test_page_text_keeps_the_article_and_nothing_else(page, text):
+    assert main_text(page, None) == text
+
+
+def test_page_text_of_broken_markup_takes_linear_time():
+    for unit in ("<a href=\"x> ", "<a 'b ", "<button>", "<a title=\"<a '", "<!", "<a <", "<script>"):
+        start = time.process_time()
+        main_text(unit * (300_000 // len(unit)), None)
+        assert time.process_time() - start < 5
+
+
 def test_backoff_scores_equal_brute_force(spark):
     texts = {1: "a b c a b", 2: "A b d", 3: "e", 4: None, 5: "", 6: "a b c x", 7: "y z y z y z", 8: "b b a b b"}
     docs = {i: (t or "").lower().split() for i, t in texts.items()}
