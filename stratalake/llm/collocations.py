@@ -37,7 +37,10 @@ LONGEST = 4
 # Phrases in one trie: its arrays take some 50 MB.
 TRIE_PHRASES = 1_000_000
 # Hashes or states that a task holds before it counts them.
-HELD = 4_000_000
+HELD = 2_000_000
+# Characters that a task looks at together, and rows that it hands on together.
+CHARS = 500_000
+ROWS = 100_000
 
 
 @lru_cache(maxsize=10_000)
@@ -73,7 +76,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str]
     for batch in batches:
         langs = ["und" if lang is None else lang for lang in batch.column(0).to_pylist()]
         texts = [t or "" for t in batch.column(1).to_pylist()]
-        for part in slices(texts):
+        for part in slices(texts, CHARS):
             words = _words(texts[part], langs[part])
             if len(words.begin):
                 yield words, langs[part]
@@ -96,23 +99,26 @@ def _phrases(words: Words, longest: int, bitmap: np.ndarray | None, known: int)
 def _hash_counts(batches: Iterator[pa.RecordBatch], longest: int, bitmap: np.ndarray | None,
                  known: int) -> Iterator[pa.RecordBatch]:
     """Counts of phrases longer than ``known``, by the first 32 bits of their hashes."""
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+    def counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         counter, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(counter.astype(np.int64)), pa.array(n)], names=["counter", "n"])
+        for at in range(0, len(counter), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(counter[at:at + ROWS].astype(np.int64)), pa.array(n[at:at + ROWS])],
+                                             names=["counter", "n"])
 
     held = []
     for words, _ in _parts(batches):
         held += [(hashes >> U(32)).astype(np.uint32) for n, _, hashes in _phrases(words, longest, bitmap, known) if n > known]
         if sum(map(len, held)) > HELD:
-            yield counted(held)
+            yield from counted(held)
             held = []
     if held:
-        yield counted(held)
+        yield from counted(held)
 
 
 def _passing(docs: DataFrame, longest: int, least: int, bitmap: np.ndarray | None, known: int) -> np.ndarray:
     counts = docs.mapInArrow(partial(_hash_counts, longest=longest, bitmap=bitmap, known=known), "counter bigint, n bigint")
-    often = counts.groupBy("counter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # Tasks have summed their counters already, so they are dealt out without another sum before.
+    often = counts.repartition("counter").groupBy("counter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return hash_bitmap(often.select(F.shiftleft("counter", 32).alias("hash")), "hash")
 
 
