@@ -9,6 +9,7 @@ session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from datetime import date
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,12 @@ from stratalake.operators import load as ld
 from stratalake.operators.validate import batch_verdicts, validate_feed_headers as _validate
 from stratalake.plans import refresh
 from stratalake.operators import history as hist
-from stratalake.plans import approx, reports, revisions, upkeep
+from stratalake.plans import approx, reports, revisions, trends, upkeep
 from stratalake.plans import feed_checks as checks
 from stratalake.plans.current_tables import merge_into_current
 from stratalake.plans.history_tables import maintain_history
-from stratalake.session import fresh_dir
+from stratalake.plans.retention import CustomerVersions
+from stratalake.session import fresh_dir, shared_root
 from stratalake.sources.catalog import (Warehouse, ensure_layers, point_table, replace_table,
                                         write_version)
 from stratalake.sources.landing import Landing, read_landing, read_table
@@ -176,6 +178,7 @@ def _on_orders(report):
 orphan_orders = _on_current(reports.orphan_orders)
 customers_without_orders = _on_current(reports.customers_without_orders)
 referential_integrity_summary = _on_current(reports.referential_integrity_summary)
+revenue_change_points = _on_current(trends.revenue_change_points)
 customer_order_summary = _on_current(reports.customer_order_summary)
 revenue_by_country = _on_current(reports.revenue_by_country)
 repeat_purchase_rate = _on_current(reports.repeat_purchase_rate)
@@ -310,6 +313,27 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.revenue_restatement(Layers(spark, folder).lines("orders"))
 
 
+def expected_final_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order month's completed revenue as known now, and as expected once all late changes have arrived."""
+    return trends.expected_final_revenue(revenue_restatement(spark, folder))
+
+
+def customer_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the customers of each signup month keep buying, up to the day of the last order file."""
+    layers = Layers(spark, folder)
+    landed = layers.assessed.where("accepted AND entity = 'orders'").agg(F.to_date(F.max("landed_at"))).first()[0]
+    return trends.customer_survival(layers.current_customers(), layers.current_orders(), landed or date(1970, 1, 1))
+
+
+def distinct_customers_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a customer sketch of every order date, then answer all ranges of months from the sketches alone."""
+    layers, wh = Layers(spark, folder), _warehouse(spark)
+    ensure_layers(spark, wh)
+    table = f"{wh.publish_db}.daily_customer_sketches"
+    replace_table(spark, wh, table, approx.daily_customer_sketches(layers.current_orders()))
+    return approx.distinct_customers_any_range(spark.table(table))
+
+
 def customer_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids and store accounts of one person, ranked as candidates for merging."""
     customers = Layers(spark, folder).current_customers()
@@ -317,6 +341,12 @@ def customer_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.customer_merge_candidates(upkeep.with_store_accounts(customers, accounts))
 
 
+def misspelled_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of customer ids and store accounts whose names and mailbox nearly agree, as misspelt entries do."""
+    customers, accounts = Layers(spark, folder).current_customers(), read_table(spark, folder, "store_accounts")
+    return upkeep.misspelled_customers(upkeep.with_store_accounts(customers, accounts))
+
+
 def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the current tables, merge customers with several ids in them, and return the customers."""
     layers, wh = Layers(spark, folder), _warehouse(spark)
@@ -335,6 +365,16 @@ def purge_inactive_customers(spark: SparkSession, folder: str, cutoff: date = da
     return upkeep.purge_inactive_customers(spark, wh, cutoff)
 
 
+def expire_table_versions(spark: SparkSession, folder: str, keep_from: date = date(2024, 10, 1),
+                          cutoff: date = date(2024, 1, 1)) -> DataFrame:
+    """Store the customers of each month of 2023-2024, delete old versions and purged data, and return the version log."""
+    layers = Layers(spark, folder)
+    versions = CustomerVersions(spark, _warehouse(spark))
+    versions.store(layers.lines("customers"), date(2023, 1, 1), date(2024, 12, 1))
+    purged = upkeep.expired_customers(layers.current_customers(), layers.current_orders(), cutoff)
+    return versions.expire(keep_from, purged).drop("revision")
+
+
 def repair_quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Load orders and quarantine, then move the rejected lines whose meaning is plain to the orders."""
     layers, wh = Layers(spark, folder), _warehouse(spark)
@@ -346,13 +386,14 @@ def repair_quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- files, increments, generation
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the curated orders as a CSV folder and read them back, coerced, by header name."""
+    """Write the curated orders as CSV, in the place of the last export, and read them back, coerced, by header name."""
     from stratalake.functions.coerce import coerce_date, coerce_number
     from stratalake.schemas import ORDER_COLUMNS
-    from stratalake.sources.csv_files import read_csv, write_csv
-    curated = curate_orders(spark, folder)
-    path = write_csv(curated, fresh_dir(spark, "csv-export"))
-    text = read_csv(spark, path, ORDER_COLUMNS)
+    from stratalake.sources.csv_files import current_export, read_csv, write_csv
+    # Exports of one landing zone replace each other.
+    exports = f"{shared_root(spark)}/exports/orders-{crc32(folder.encode()):08x}"
+    write_csv(curate_orders(spark, folder), exports)
+    text = read_csv(spark, current_export(spark, exports), ORDER_COLUMNS)
     return text.select(coerce_number("ORDER_ID").alias("ORDER_ID"),
                        coerce_number("CUSTOMER_ID").alias("CUSTOMER_ID"),
                        coerce_date("ORDER_DATE").alias("ORDER_DATE"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,34 @@ def sample_orders_by_country(customers: DataFrame, orders: DataFrame, fraction:
     return (done.where(draw < F.lit(int(fraction * buckets)))
             .select("ORDER_ID", "CUSTOMER_ID", "COUNTRY", "ORDER_DATE", "AMOUNT"))
 
+
+
+def daily_customer_sketches(orders: DataFrame, log_size: int = 14) -> DataFrame:
+    """One small summary per ORDER_DATE: its orders, and a theta sketch of the customers who placed them.
+
+    Sketches of any days can be united and intersected later.  A sketch of 2**14 entries has a standard error
+    below 1% and takes at most 128 kB; with fewer customers it is exact.
+    """
+    return orders.groupBy("ORDER_DATE").agg(F.count(F.lit(1)).alias("orders"), F.theta_sketch_agg(
+        F.col("CUSTOMER_ID").cast("string"), log_size).alias("customers"))
+
+
+def distinct_customers_any_range(daily: DataFrame, first: date = date(2023, 1, 1), last: date = date(2024, 12, 1),
+                                 log_size: int = 14) -> DataFrame:
+    """Orders and distinct customers of every range of months, and customers of both its first and its last month.
+
+    ``daily`` holds the stored daily summaries; orders are not read again.
+    """
+    months = daily.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month"))
+    known = (daily.groupBy(F.trunc("ORDER_DATE", "month").alias("month"))
+             .agg(F.sum("orders").alias("orders"), F.theta_union_agg("customers", log_size).alias("customers")))
+    # One row for each month, and for each pair of months.
+    known = months.join(known, "month", "left").checkpoint()
+    ranges = known.select(F.col("month").alias("from_month"), F.explode(F.sequence("month", F.lit(last), F.expr("interval 1 month"))).alias("to_month"))
+    within = ranges.select("*", F.explode(F.sequence("from_month", "to_month", F.expr("interval 1 month"))).alias("month")).join(known, "month")
+    sums = within.groupBy("from_month", "to_month").agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.theta_union_agg("customers", log_size).alias("any"),
+        *[F.max(F.when(F.col("month") == F.col(edge), F.col("customers"))).alias(edge[:-6]) for edge in ("from_month", "to_month")])
+    both = F.theta_sketch_estimate(F.theta_intersection("from", "to"))
+    return sums.select("from_month", "to_month", "orders", *[F.coalesce(estimate, F.lit(0)).cast("bigint").alias(name) for estimate, name in (
+        (F.when(F.col("orders") > 0, F.theta_sketch_estimate("any")), "customers_est"), (both, "both_est"))])

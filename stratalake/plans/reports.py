@@ -148,8 +148,11 @@ def amount_range_violations(orders: DataFrame, low: int = 100, high: int = 5000)
 
 
 def amount_band_histogram(orders: DataFrame, width: int = 500) -> DataFrame:
-    """Completed orders and revenue per amount band of ``width`` (band start = floor to a multiple)."""
-    band = (F.col("AMOUNT") - F.pmod(F.col("AMOUNT"), F.lit(width))).cast(NUMBER_SQL)
+    """Completed orders and revenue per amount band of ``width`` (band start = floor to a multiple).
+
+    A band that starts below the 38-digit range has a NULL start.
+    """
+    band = F.try_subtract("AMOUNT", F.pmod(F.col("AMOUNT"), F.lit(width)).cast(NUMBER_SQL)).try_cast(NUMBER_SQL)
     return (completed(orders).groupBy(band.alias("band_start"))
             .agg(F.count(F.lit(1)).alias("orders"), F.try_sum("AMOUNT").alias("revenue")))
 
@@ -318,7 +321,8 @@ def exact_revenue(completed_orders: DataFrame, *more: Column) -> DataFrame:
     The aggregates ``more`` are grouped along with it, under their own names, in a struct ``more``.
     """
     half = F.lit(HALF).cast("decimal(19,0)")
-    low = F.pmod("AMOUNT", half).cast("decimal(19,0)")
+    # The remainder has the amount's sign, so taking it away never leaves the 38-digit range.
+    low = (F.col("AMOUNT") % half).cast("decimal(19,0)")
     high = F.floor((F.col("AMOUNT") - low) / half).cast("decimal(22,0)")
     sums = completed_orders.groupBy("CUSTOMER_ID").agg(
         F.try_sum("AMOUNT").alias("revenue"), F.sum(high).alias("_high"), F.sum(low).alias("_low"),

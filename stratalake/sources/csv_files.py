@@ -1,7 +1,8 @@
 """CSV folders with a header: written losslessly, read back by header name.
 
-Each export goes to a new folder under the export root, so a new export
-takes the place of the earlier one for its readers without deleting it.
+Each export goes to a new folder under the export root and is then entered in
+the root's log.  Readers of the root get the export entered last: a new export
+takes the place of the earlier one at once, and one that fails is never seen.
 
 Writing doubles inner quotes, keeps surrounding white space and quotes any
 field holding a comma, quote or line break.  A NULL is written as ``\\N``, and a
@@ -40,24 +41,32 @@ READ_OPTIONS = {
 }
 
 
+LOG = "exports-log"
 NULL_MARK = "\\N"
 LIKE_NULL_MARK = r"^\\+N\z"
 
 
 def write_csv(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new folder of CSV part files with headers under ``root``; return it.
+    """Write ``df`` as a folder of CSV part files with headers under ``root``, replacing earlier exports there; return it.
 
-    The returned folder is the current export; earlier exports under ``root``
-    are left as they are.
+    Earlier exports stay on disk for readers that have begun with them.
     """
     path = f"{root.rstrip('/')}/export-{uuid.uuid4().hex}"
     texts = {c: F.col(c).cast("string") for c in df.columns}
     out = df.select([F.when(t.isNull(), NULL_MARK).when(t.rlike(LIKE_NULL_MARK), F.concat(F.lit("\\"), t)).otherwise(t)
                      .alias(c) for c, t in texts.items()])
     out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    entry = df.sparkSession.range(1).select(F.lit(path).alias("export"), F.current_timestamp().alias("written_at"))
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG}")
     return path
 
 
+def current_export(spark: SparkSession, root: str) -> str:
+    """The folder of the export that was last written to ``root``."""
+    log = spark.read.schema("export string, written_at timestamp").parquet(f"{root.rstrip('/')}/{LOG}")
+    return log.agg(F.max_by("export", F.struct("written_at", "export"))).first()[0]
+
+
 def read_csv(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:
     """Read a CSV folder and return ``columns`` (matched by header name) as text.
 

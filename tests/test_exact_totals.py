@@ -3,7 +3,9 @@
 import datetime
 import decimal
 
-from stratalake.plans.reports import top_customers_by_revenue, top_customers_per_country
+from stratalake.plans.models import customer_segments, customer_value_prediction, daily_revenue_forecast
+from stratalake.plans.reports import (amount_band_histogram, customer_running_total, order_gap_days, rfm_segments,
+                                      top_customers_by_revenue, top_customers_per_country)
 
 BIG = 6 * 10 ** 37
 
@@ -21,3 +23,37 @@ def test_totals_beyond_38_digits_rank_first(spark):
     for report in (top_customers_by_revenue, top_customers_per_country):
         got = sorted((r["rank"], int(r.CUSTOMER_ID), r.revenue) for r in report(customers, orders).collect())
         assert got == expected
+
+
+LOWEST = -(10 ** 38 - 1)
+ORDERS = "ORDER_ID decimal(38,0), CUSTOMER_ID decimal(38,0), ORDER_DATE date, AMOUNT decimal(38,0), STATUS string"
+CUSTOMERS = ("CUSTOMER_ID decimal(38,0), FIRST_NAME string, LAST_NAME string, EMAIL string, COUNTRY string, SIGNUP_DATE date, "
+             "STATUS string")
+
+
+def _tables(spark, orders):
+    day = datetime.date(2024, 1, 1)
+    rows = [(decimal.Decimal(i), decimal.Decimal(c), day, decimal.Decimal(a), "COMPLETED") for i, c, a in orders]
+    people = [(decimal.Decimal(c), "F", "L", "e@x.org", "US", day, "ACTIVE") for c in (1, 2)]
+    return spark.createDataFrame(people, CUSTOMERS), spark.createDataFrame(rows, ORDERS)
+
+
+def test_lowest_amounts_and_ids_break_no_report(spark):
+    customers, orders = _tables(spark, [(LOWEST, 1, LOWEST), (2, 1, 700), (3, 2, 900)])
+    top = [(int(r.CUSTOMER_ID), r.revenue) for r in top_customers_by_revenue(customers, orders).collect()]
+    assert top == [(2, 900)]
+    assert len(top_customers_per_country(customers, orders).collect()) == 1
+    assert len(rfm_segments(customers, orders).collect()) == 2
+    bands = {r.band_start: (r.orders, r.revenue) for r in amount_band_histogram(orders).collect()}
+    assert bands == {None: (1, LOWEST), 500: (2, 1600)}
+    running = customer_running_total(orders).orderBy("CUSTOMER_ID", "ORDER_ID").collect()
+    assert [r.running_revenue for r in running] == [LOWEST, LOWEST + 700, 900]
+    assert order_gap_days(orders).count() == 3
+
+
+def test_models_without_orders(spark, tmp_path):
+    customers, orders = _tables(spark, [])
+    assert customer_segments(customers, orders).collect() == []
+    assert daily_revenue_forecast(customers, orders).collect() == []
+    predicted = customer_value_prediction(spark, customers, orders, str(tmp_path))
+    assert [r.predicted_revenue_90d for r in predicted.collect()] == [0.0, 0.0]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stratalake.session import fresh_dir
 from stratalake.sources import generate
-from stratalake.sources.csv_files import read_csv, write_csv
+from stratalake.sources.csv_files import current_export, read_csv, write_csv
 
 
 def test_csv_round_trip_keeps_every_value(spark):
@@ -23,6 +23,13 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert sorted(tuple(r) for r in back.select("ID", "TEXT", "NOTE").collect()) == sorted(rows)
 
 
+def test_readers_get_the_last_csv_export(spark):
+    root = fresh_dir(spark, "csv-test")
+    for name in ("first", "second"):
+        write_csv(spark.createDataFrame([(name,)], "NAME string"), root)
+        assert [r.NAME for r in read_csv(spark, current_export(spark, root), ["NAME"]).collect()] == [name]
+
+
 def test_csv_reads_by_header_name_and_rejects_missing(spark):
     path = f"{fresh_dir(spark, 'csv-test')}/hdr"
     spark.createDataFrame([("7", "x", "extra")], "amount string, status string, SOURCE_REF string") \

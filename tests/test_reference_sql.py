@@ -21,7 +21,8 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
+        # A large number's ninth decimal is beyond what a double holds.
+        return "nan" if math.isnan(v) else round(v, 9) if abs(v) < 10_000 else float(f"{v:.13g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9) if abs(v) < 10 ** 15 else str(v)
     if isinstance(v, int):
