@@ -8,7 +8,8 @@ of words (runs of letters and digits), in shingles of five words.
    similar enough has such a shingle.
 2. Windows and items get 64-bit SimHash fingerprints.  Fingerprints are cut into
    one block more than the number of bits that may differ, so two fingerprints
-   within that radius agree in at least one block, and blocks serve as join keys.
+   within that radius agree in at least one block.  Blocks serve as join keys,
+   together with the item that a window was laid for.
 3. Pairs within the radius are confirmed by their weighted shingle similarity:
    common occurrences divided by all occurrences.
 """
@@ -78,7 +79,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
                    .withColumn("print", simhash("shingles")).withColumn("key", F.xxhash64("item", "words")), "items")
     texts = docs.select(F.col(id).alias("id"), words_of(text).alias("words")).where(F.col("id").isNotNull())
 
-    marks = stored(items.select("n", F.least("n", F.lit(WORDS)).alias("width"),
+    marks = stored(items.select("key", "n", F.least("n", F.lit(WORDS)).alias("width"),
                                 F.posexplode("shingles").alias("offset", "shingle")).distinct(), "item-shingles")
     few = marks.count() <= BROADCAST_SHINGLES
     windows = None
@@ -89,18 +90,19 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
                               F.posexplode_outer(word_grams("words", width)).alias("place", "shingle"))
         found = places.join(F.broadcast(own) if few else own, "shingle").select(
             "id", F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.col("size") - F.col("n"))).alias("start"),
-            "n").distinct()
+            "n", "key").distinct()
         windows = found if windows is None else windows.union(found)
     if windows is None:
-        windows = texts.select("id", F.lit(0).alias("start"), F.lit(0).alias("n")).where(F.lit(False))
+        windows = texts.select("id", F.lit(0).alias("start"), F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key")).where(F.lit(False))
     windows = stored(windows, "windows")
 
-    cut = (texts.join(windows, "id").select("id", "start", "n", F.slice("words", F.col("start") + 1, F.col("n")).alias("words"))
+    cut = (texts.join(windows.select("id", "start", "n").distinct(), "id").select("id", "start", "n", F.slice("words", F.col("start") + 1, F.col("n")).alias("words"))
            .withColumn("shingles", _shingles("words")).withColumn("print", simhash("shingles")))
     cut = stored(cut.drop("words"), "window-shingles")
-    left = cut.select("id", "start", "n", "print", F.explode(_block_keys("print")).alias("at"))
-    right = items.select("key", "n", F.col("print").alias("item_print"), F.explode(_block_keys("print")).alias("at"))
-    near = (left.join(right, ["n", "at"])
+    left = (windows.join(cut.select("id", "start", "n", "print"), ["id", "start", "n"])
+            .select("id", "start", "n", "key", "print", F.explode(_block_keys("print")).alias("at")))
+    right = items.select("key", F.col("print").alias("item_print"), F.explode(_block_keys("print")).alias("at"))
+    near = (left.join(right, ["key", "at"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .select("id", "start", "n", "key").distinct())
 
