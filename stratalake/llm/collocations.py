@@ -34,8 +34,8 @@ from stratalake.llm.tries import DoubleArray, build_double_array
 
 CUTS = ".,;:!?\n\x0b\x0c\r"
 LONGEST = 4
-# Phrases in one trie: its arrays take some 50 MB.
-TRIE_PHRASES = 1_000_000
+# Phrases in one trie: it takes some 10 MB in each task, and 200 MB in the driver while it is packed.
+TRIE_PHRASES = 400_000
 # Hashes or states that a task holds before it counts them.
 HELD = 2_000_000
 # Characters that a task looks at together, and rows that it hands on together.
@@ -151,13 +151,18 @@ class PhraseTrie:
 
 
 def _phrase_trie(phrases: list[str], langs: list[str]) -> PhraseTrie:
-    words = _words(phrases, langs)
-    hashes, number = np.unique(words.hash, return_inverse=True)
+    found, text = [], []
+    for part in slices(phrases, CHARS):
+        words = _words(phrases[part], langs[part])
+        found.append(words.hash)
+        text.append(words.text + part.start)
+    text = np.concatenate(text)
+    hashes, number = np.unique(np.concatenate(found), return_inverse=True)
     radix = int(len(hashes) ** 0.5) + 1
-    lengths = np.bincount(words.text, minlength=len(phrases))
-    place = np.arange(len(words.text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    lengths = np.bincount(text, minlength=len(phrases))
+    place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     labels = np.zeros((len(phrases), 2 * LONGEST), dtype=np.int64)
-    labels[words.text, 2 * place], labels[words.text, 2 * place + 1] = number // radix, number % radix
+    labels[text, 2 * place], labels[text, 2 * place + 1] = number // radix, number % radix
     return PhraseTrie(hashes, radix, build_double_array(labels, 2 * lengths, radix))
 
 
