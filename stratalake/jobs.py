@@ -19,7 +19,7 @@ from stratalake.operators import load as ld
 from stratalake.operators.validate import batch_verdicts, validate_feed_headers as _validate
 from stratalake.plans import refresh
 from stratalake.operators import history as hist
-from stratalake.plans import approx, reports, revisions, trends, upkeep
+from stratalake.plans import approx, reports, revisions, trends, upkeep, withdrawal
 from stratalake.plans import feed_checks as checks
 from stratalake.plans.current_tables import merge_into_current
 from stratalake.plans.history_tables import maintain_history
@@ -383,6 +383,16 @@ def repair_quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.repair_quarantined_orders(spark, wh, layers.landing, layers.assessed)
 
 
+def withdraw_order_files(spark: SparkSession, folder: str, first: date = date(2024, 1, 1),
+                         last: date = date(2024, 3, 31)) -> DataFrame:
+    """Take back the order files that landed from ``first`` to ``last`` and list the current orders that this changes."""
+    layers, wh = Layers(spark, folder), _warehouse(spark)
+    refresh.full_refresh(spark, layers.landing, wh)
+    merge_into_current(spark, wh, "orders", layers.lines("orders"))
+    files = withdrawal.order_files_landed(layers.assessed, first, last)
+    return withdrawal.withdraw_order_files(spark, wh, layers.landing, layers.assessed, files)
+
+
 # ---------------------------------------------------------------- files, increments, generation
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

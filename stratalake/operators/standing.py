@@ -1,7 +1,7 @@
-"""Decisions about customers that later loads respect: purged personal data and merged ids.
+"""Decisions that later loads respect: purged personal data, merged customer ids and withdrawn files.
 
-Both are stored as tables of customer ids.  A load that finds them applies
-them to its own rows, so landing the same files again undoes nothing.
+They are stored as tables of customer or batch ids.  A load that finds them
+applies them to its own rows, so landing the same files again undoes nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +29,13 @@ def keep_purged(spark: SparkSession, wh: Warehouse, customers: DataFrame) -> Dat
     return without_personal_data(customers, spark.table(wh.purged_customers))
 
 
+def without_withdrawn(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Files, or lines of files, by ``batch_id`` without those of files withdrawn earlier."""
+    if not table_exists(spark, wh.withdrawn_files):
+        return rows
+    return rows.join(spark.table(wh.withdrawn_files).select("batch_id"), "batch_id", "left_anti")
+
+
 def under_staying_ids(orders: DataFrame, merged: DataFrame) -> DataFrame:
     """``orders`` with every merged CUSTOMER_ID replaced by the id that it became."""
     return (orders.join(merged.select("CUSTOMER_ID", "merge_into"), "CUSTOMER_ID", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratalake.functions.coerce import normalize_code
 from stratalake.operators.current import merge_latest
-from stratalake.operators.standing import follow_merges, keep_purged
+from stratalake.operators.standing import follow_merges, keep_purged, without_withdrawn
 from stratalake.schemas import CUSTOMER_COLUMNS, LANDING_ORDER, ORDER_COLUMNS
 from stratalake.sources.catalog import Warehouse, ensure_layers, replace_table, table_exists
 
@@ -32,7 +32,8 @@ def merge_into_current(spark: SparkSession, wh: Warehouse, entity: str,
     key = _KEYS[entity]
     values = [c for c in _COLUMNS[entity] if c != key]
     table = current_table_name(wh, entity)
-    incoming = follow_merges(spark, wh, entity, loaded.select(key, *values, *LANDING_ORDER))
+    delivered = without_withdrawn(spark, wh, loaded.select(key, *values, *LANDING_ORDER))
+    incoming = follow_merges(spark, wh, entity, delivered)
     if entity == "customers":
         incoming = keep_purged(spark, wh, incoming)
     if table_exists(spark, table):

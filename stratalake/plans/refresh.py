@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stratalake.operators.load import (load_raw, loaded_lines, quarantine_bad_rows,
                                        quarantine_lines, stamp_load_time)
 from stratalake.operators.validate import BROADCAST_BATCH_ROWS, assess_batches, batch_verdicts
-from stratalake.operators.standing import keep_purged
+from stratalake.operators.standing import keep_purged, without_withdrawn
 from stratalake.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, RAW_DDL
 from stratalake.sources.catalog import (Warehouse, ensure_layers, point_table, point_tables, publish_view,
                                         read_view, write_version)
@@ -43,7 +43,7 @@ def full_refresh(spark: SparkSession, landing: Landing, wh: Warehouse) -> DataFr
     ensure_layers(spark, wh)
     validation_path = write_version(assess_batches(landing.batches), wh, f"{wh.raw_db}.feed_validation")
     # The stored verdicts are the lookup for every load below (one row per file, size checked).
-    assessed = spark.read.parquet(validation_path)
+    assessed = without_withdrawn(spark, wh, spark.read.parquet(validation_path))
     if assessed.count() <= BROADCAST_BATCH_ROWS:
         assessed = F.broadcast(assessed)
 
@@ -81,7 +81,8 @@ def load_raw_table(spark: SparkSession, landing: Landing, wh: Warehouse, entity:
     """Replace the raw table of ``entity`` with the coercible lines of accepted files."""
     ensure_layers(spark, wh)
     table = wh.customers_raw if entity == "customers" else wh.orders_raw
-    rows = load_raw(landing, entity, assessed)
+    verdicts = assess_batches(landing.batches) if assessed is None else assessed
+    rows = load_raw(landing, entity, without_withdrawn(spark, wh, verdicts))
     path = write_version(keep_purged(spark, wh, rows) if entity == "customers" else rows, wh, table)
     point_table(spark, table, path, RAW_DDL[entity])
     return spark.table(table)

@@ -80,6 +80,14 @@ class Warehouse:
     def repaired_orders(self) -> str:
         return f"{self.raw_db}.repaired_orders"
 
+    @property
+    def withdrawn_files(self) -> str:
+        return f"{self.raw_db}.withdrawn_files"
+
+    @property
+    def withdrawn_orders(self) -> str:
+        return f"{self.curated_db}.withdrawn_orders"
+
     @property
     def customer_orders(self) -> str:
         return f"{self.publish_db}.customer_orders"

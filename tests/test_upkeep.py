@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratalake.operators.load import loaded_lines, quarantine_bad_rows
 from stratalake.operators.validate import batch_verdicts
-from stratalake.plans import refresh, upkeep
+from stratalake.plans import refresh, upkeep, withdrawal
 from stratalake.plans.current_tables import merge_into_current
 from stratalake.session import fresh_dir
 from stratalake.sources.catalog import Warehouse, replace_table
@@ -78,3 +78,25 @@ def test_repair_moves_each_line_once(spark, warehouse, landing):
     assert upkeep.repair_quarantined_orders(spark, warehouse, landing, verdicts).count() == 0
     assert {int(r.ORDER_ID) for r in spark.table(warehouse.orders_raw).collect()} == {1, 2, 4}
     assert [r.line_no for r in spark.table(warehouse.quarantine).collect()] == [3]
+
+
+def test_withdrawn_files_stay_away(spark, warehouse, landing):
+    # A second made-up file changes order 1, repeats order 4 and brings order 5.
+    header = "ORDER_ID,CUSTOMER_ID,ORDER_DATE,AMOUNT,STATUS"
+    batches = spark.createDataFrame([(3, "orders", "late.csv", header, datetime(2023, 4, 1), 3)], landing.batches.schema)
+    lines = spark.createDataFrame([(3, 1, "1", "11", "2023-02-02", "700", "REFUNDED"), (3, 2, "4", "12", "2023-02-04", "100", "COMPLETED"),
+                                   (3, 3, "5", "12", "2023-03-30", "50", "PENDING")], landing.order_lines.schema)
+    landing = Landing(landing.batches.union(batches), landing.customer_lines, landing.order_lines.union(lines))
+    verdicts = batch_verdicts(landing.batches)
+    refresh.full_refresh(spark, landing, warehouse)
+    _load_current(spark, warehouse, landing)
+    files = withdrawal.order_files_landed(verdicts, date(2023, 4, 1), date(2023, 4, 1))
+    for expected in ({("restored", 1, 500), ("removed", 5, 50)}, set()):
+        changes = withdrawal.withdraw_order_files(spark, warehouse, landing, verdicts, files)
+        assert {(r.change, int(r.ORDER_ID), int(r.AMOUNT)) for r in changes.collect()} == expected
+        for _ in range(2):
+            for table in (warehouse.orders_raw, warehouse.orders, warehouse.current_orders, warehouse.customer_orders):
+                rows = spark.table(table).where("ORDER_ID is not null").collect()
+                assert sorted((int(r.ORDER_ID), int(r.AMOUNT)) for r in rows) == [(1, 500), (4, 100)], table
+            refresh.full_refresh(spark, landing, warehouse)
+            _load_current(spark, warehouse, landing)
