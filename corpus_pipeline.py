@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratalake.llm.decontamination import drop_contaminated
 from stratalake.llm.language_id import fit_language_model, keep_identified
-from stratalake.llm.mixing import mix_sources
+from stratalake.llm.mixing import WORD, mix_sources
 from stratalake.llm.near_duplicates import drop_near_duplicates
 from stratalake.llm.secrets import fit_secret_model, mask_secrets
 from stratalake.llm.storage import stored
@@ -40,8 +40,18 @@ def masked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the weighted mix uses: ids, sources, sizes and the words taken of each, repeats counted."""
-    return mix_sources(docs).where("taken > 0")
+    """The documents that the weighted mix uses, with their ``size`` in words and the words ``taken``, repeats counted.
+
+    Rows that agree in id, source and size have the same ``taken``.  Columns of
+    ``docs`` with the name of one of the mix's are replaced.
+    """
+    key = ["doc_id", "source", "size"]
+    used = (mix_sources(docs).where("taken > 0").groupBy(*key)
+            .agg(*[F.max(c).alias(c) for c in ("source_size", "target", "taken")]).alias("mix"))
+    sized = (docs.drop("source_size", "target", "taken")
+             .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")).alias("docs"))
+    same = [F.col(f"docs.{c}").eqNullSafe(F.col(f"mix.{c}")) for c in key]
+    return sized.join(used, same).select("docs.*", "mix.source_size", "mix.target", "mix.taken")
 
 
 STAGES = [
@@ -54,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder`` and return the mix."""
+    """Apply all stages to the documents of ``folder`` and return the documents of the mix."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))

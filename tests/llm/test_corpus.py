@@ -117,3 +117,11 @@ def test_pipeline_stages_keep_columns(spark, data_root):
         assert set(docs.columns) == set(columns)
         assert 0.8 * rows < docs.count() <= rows
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).where("taken > 2 * size").count() == 0
+
+
+def test_mixed_documents_keep_their_text(spark):
+    rows = [(1, "a b c", "x", "old"), (2, "d e", "x", "old"), (2, "f g", None, "old"), (None, "h", "y", "old"), (3, None, "y", "old")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, taken string")
+    mix = corpus_pipeline.mixed(spark, docs, "").collect()
+    assert sorted((r.text, r.size) for r in mix) == [("a b c", 3), ("d e", 2), ("f g", 2), ("h", 1)]
+    assert all(0 < r.taken <= 2 * r.size for r in mix)
