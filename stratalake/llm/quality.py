@@ -21,6 +21,8 @@ from stratalake.llm.arrays import U, code_points, is_space, mixed, shingles, sli
 from stratalake.llm.sampling import training_rows
 
 BITS = 14
+# Tasks that add up the counts of all others.
+SUMS = 8
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -50,22 +52,27 @@ def token_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all texts of a task: the counts of all buckets."""
     total = np.zeros(1 << BITS, dtype=np.int64)
     for batch in batches:
         texts = [t or "" for t in batch.column(0).to_pylist()]
         for part in slices(texts):
             total += np.bincount(token_grams(texts[part])[0], minlength=1 << BITS)
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["counts"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << BITS, dtype=np.int64)
+    for batch in batches:
+        for counts in batch.column(0):
+            total += np.frombuffer(counts.as_py(), dtype=np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["counts"])
 
 
 def _gram_counts(docs: DataFrame) -> np.ndarray:
-    """Counts of all n-gram buckets over a text column; one row per bucket reaches the caller."""
-    counted = docs.mapInArrow(_count_grams, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
-    total = np.zeros(1 << BITS)
-    for row in counted.collect():
-        total[row.bucket] = row.n
-    return total
+    """Counts of all n-gram buckets over a text column; ``SUMS`` rows reach the caller, however many tasks counted."""
+    summed = docs.mapInArrow(_count_grams, "counts binary").repartition(SUMS).mapInArrow(_added, "counts binary")
+    return sum((np.frombuffer(row.counts, dtype=np.int64) for row in summed.collect()), np.zeros(1 << BITS))
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text",

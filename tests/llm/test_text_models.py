@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stratalake.llm import jobs
 from stratalake.llm.language_id import fit_language_model, keep_identified, language_of
-from stratalake.llm.quality import fit_log_ratios, judged, quality_measures
+from stratalake.llm.quality import _count_grams, _gram_counts, fit_log_ratios, judged, quality_measures, token_grams
 from stratalake.llm.sampling import training_rows
 from stratalake.llm.secrets import SecretModel, mask_secrets, random_strings, secret_spans
 from stratalake.llm.toxicity import fit_toxicity_model, toxicity
@@ -63,6 +63,14 @@ def test_quality_counts(spark):
     assert got == [(24, 35, 3, 1, 16), (0, 0, 0, 0, 0), (0, 0, 0, 0, 0), (2, 4, 0, 0, 0)]
 
 
+def test_each_task_counts_grams_in_one_row(spark):
+    texts = [f"word{i} other{i % 7} - word{i}" for i in range(200)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").repartition(11)
+    assert docs.mapInArrow(_count_grams, "counts binary").count() == 11
+    counts = _gram_counts(docs)
+    assert (counts == np.bincount(token_grams(texts)[0], minlength=len(counts))).all()
+
+
 def test_quality_verdicts_follow_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
