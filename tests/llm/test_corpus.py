@@ -1,13 +1,16 @@
 """Mixing, page texts, backoff scores and the pipeline on small made-up tables."""
 
 import math
+import random
 import time
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from stratalake.llm.backoff_scores import backoff_scores
+from stratalake.llm.backoff_scores import _packed, _unpacked, backoff_scores
 from stratalake.llm.mixing import mix_sources
 from stratalake.llm.page_text import extract_main_text, main_text
 
@@ -108,6 +111,21 @@ def test_backoff_scores_equal_brute_force(spark):
     assert {i: r.score for i, r in got.items()} == pytest.approx(expected)
 
 
+def test_backoff_scores_send_few_bytes_and_agree_over_many_blocks(spark, monkeypatch):
+    draw = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(draw.choices(vocabulary, range(300), k=draw.randint(0, 60)))) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (5, "w1 w2"), (None, "w1 w2")], "doc_id long, text string")
+    one = {(r.doc_id, r.n_words): r.score for r in backoff_scores(docs).collect()}
+    monkeypatch.setattr("stratalake.llm.backoff_scores.BLOCK_BYTES", 5000)
+    many = {(r.doc_id, r.n_words): r.score for r in backoff_scores(docs).collect()}
+    assert many == pytest.approx(one)
+    hashes = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 100_000, dtype=np.uint64))
+    steps = _packed(np.diff(hashes, prepend=np.uint64(0)))
+    assert (np.cumsum(_unpacked(steps), dtype=np.uint64) == hashes).all()
+    assert len(zlib.compress(steps, 1)) < 6.5 * len(hashes)
+
+
 def test_pipeline_stages_keep_columns(spark, data_root):
     folder = str(data_root / "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
