@@ -41,6 +41,9 @@ READ_OPTIONS = {
 }
 
 
+# Fields may hold line breaks, so a file is always read by one task.
+ROWS_PER_FILE = 1_000_000
+
 LOG = "exports-log"
 NULL_MARK = "\\N"
 LIKE_NULL_MARK = r"^\\+N\z"
@@ -49,13 +52,14 @@ LIKE_NULL_MARK = r"^\\+N\z"
 def write_csv(df: DataFrame, root: str) -> str:
     """Write ``df`` as a folder of CSV part files with headers under ``root``, replacing earlier exports there; return it.
 
-    Earlier exports stay on disk for readers that have begun with them.
+    Earlier exports stay on disk for readers that have begun with them.  No
+    file has more than ``ROWS_PER_FILE`` rows, however large the table is.
     """
     path = f"{root.rstrip('/')}/export-{uuid.uuid4().hex}"
     texts = {c: F.col(c).cast("string") for c in df.columns}
     out = df.select([F.when(t.isNull(), NULL_MARK).when(t.rlike(LIKE_NULL_MARK), F.concat(F.lit("\\"), t)).otherwise(t)
                      .alias(c) for c, t in texts.items()])
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     entry = df.sparkSession.range(1).select(F.lit(path).alias("export"), F.current_timestamp().alias("written_at"))
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{LOG}")
     return path

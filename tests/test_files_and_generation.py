@@ -23,6 +23,14 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert sorted(tuple(r) for r in back.select("ID", "TEXT", "NOTE").collect()) == sorted(rows)
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr("stratalake.sources.csv_files.ROWS_PER_FILE", 100, raising=False)
+    path = write_csv(spark.range(950).selectExpr("cast(id AS string) AS ID").coalesce(1), fresh_dir(spark, "csv-test"))
+    rows = read_csv(spark, path, ["ID"]).withColumn("file", F.input_file_name())
+    assert max(r["count"] for r in rows.groupBy("file").count().collect()) == 100
+    assert sorted(int(r.ID) for r in rows.collect()) == list(range(950))
+
+
 def test_readers_get_the_last_csv_export(spark):
     root = fresh_dir(spark, "csv-test")
     for name in ("first", "second"):
