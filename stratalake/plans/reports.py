@@ -416,8 +416,13 @@ def order_amount_outliers(orders: DataFrame) -> DataFrame:
     quartiles = placed.where("n >= 4").groupBy("CUSTOMER_ID").agg(
         F.min(F.when(F.col("at_most") * 4 >= F.col("n"), F.col("AMOUNT"))).alias("q1"),
         F.min(F.when(F.col("at_most") * 4 >= F.col("n") * 3, F.col("AMOUNT"))).alias("q3"))
-    below = _sum_is_positive((4, "q1"), (-3, "q3"), (-1, "AMOUNT"))
-    above = _sum_is_positive((1, "AMOUNT"), (-4, "q3"), (3, "q1"))
+    # Limits are worked out once for each customer; only those that may pass 38 digits are compared in parts, order by order.
+    q1, q3 = F.col("q1").try_cast("decimal(36,0)"), F.col("q3").try_cast("decimal(36,0)")
+    quartiles = quartiles.select("*", (q1 * 4 - q3 * 3).alias("lowest"), (q3 * 4 - q1 * 3).alias("highest"))
+    below = F.when(F.col("lowest").isNotNull(), F.col("AMOUNT") < F.col("lowest")).otherwise(
+        _sum_is_positive((4, "q1"), (-3, "q3"), (-1, "AMOUNT")))
+    above = F.when(F.col("highest").isNotNull(), F.col("AMOUNT") > F.col("highest")).otherwise(
+        _sum_is_positive((1, "AMOUNT"), (-4, "q3"), (3, "q1")))
     return (orders.join(quartiles, "CUSTOMER_ID")
             .withColumn("direction", F.when(below, "below").when(above, "above")).where("direction is not null")
             .select("ORDER_ID", "CUSTOMER_ID", "ORDER_DATE", "AMOUNT", "STATUS", "q1", "q3", "direction"))

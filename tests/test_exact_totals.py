@@ -4,8 +4,8 @@ import datetime
 import decimal
 
 from stratalake.plans.models import customer_segments, customer_value_prediction, daily_revenue_forecast
-from stratalake.plans.reports import (amount_band_histogram, customer_running_total, order_gap_days, rfm_segments,
-                                      top_customers_by_revenue, top_customers_per_country)
+from stratalake.plans.reports import (amount_band_histogram, customer_running_total, order_amount_outliers, order_gap_days,
+                                      rfm_segments, top_customers_by_revenue, top_customers_per_country)
 
 BIG = 6 * 10 ** 37
 
@@ -57,3 +57,22 @@ def test_models_without_orders(spark, tmp_path):
     assert daily_revenue_forecast(customers, orders).collect() == []
     predicted = customer_value_prediction(spark, customers, orders, str(tmp_path))
     assert [r.predicted_revenue_90d for r in predicted.collect()] == [0.0, 0.0]
+
+
+def test_outliers_by_limits_of_each_customer(spark):
+    near = 10 ** 36
+    amounts = {1: [10, 11, 12, 13, 19, 20, 3, 4], 2: [near - 4, near - 3, near - 2, near - 1, near + 9, -near],
+               3: [-BIG, -BIG, BIG, BIG, LOWEST], 4: [5, 5, 5, 5, 6, 4], 5: [1, 2, 900]}
+    orders = spark.createDataFrame(
+        [(decimal.Decimal(100 * c + i), decimal.Decimal(c), datetime.date(2024, 1, 1), decimal.Decimal(a), "COMPLETED")
+         for c, own in amounts.items() for i, a in enumerate(own)], ORDERS)
+    expected = []
+    for c, own in amounts.items():
+        ranked, n = sorted(own), len(own)
+        q1, q3 = ranked[-(-n // 4) - 1], ranked[-(-3 * n // 4) - 1]
+        expected += [(c, a, "below" if a < 4 * q1 - 3 * q3 else "above") for a in own
+                     if n >= 4 and not 4 * q1 - 3 * q3 <= a <= 4 * q3 - 3 * q1]
+    report = order_amount_outliers(orders)
+    assert sorted((int(r.CUSTOMER_ID), int(r.AMOUNT), r.direction) for r in report.collect()) == sorted(expected)
+    # Orders are compared with limits that were worked out before the join.
+    assert "lowest" in report._jdf.queryExecution().optimizedPlan().toString()
