@@ -3,13 +3,16 @@
 Phrases of two to four words are counted exactly, if they occur often enough:
 
 1. A phrase can only be frequent if all its word pairs are.  Pairs are counted by
-   hash, and so are then the longer phrases whose pairs pass.  Hash counts are
-   never too low, so no frequent phrase is lost; those that pass are kept as a
-   bitmap of fixed size.
-2. The phrases that pass, and their words, are the candidates.  They are packed
-   into double-array tries of bounded size.
-3. Each task walks a trie from all word positions of its texts at once, word by
-   word, and counts the states that accept.  The tasks' counts are summed.
+   hash, and so are then the longer phrases whose pairs pass, and the words of
+   these pairs.  Hash counts are never too low, so no frequent phrase is lost;
+   those that pass are kept as a bitmap of fixed size.
+2. Each task reads its texts in blocks.  It packs a block's phrases that pass
+   into a double-array trie, walks it from all word positions at once, word by
+   word, and counts the states that accept.
+3. The blocks' counts are summed by phrase.  Phrases that passed by chance are
+   too rare then, and dropped.
+
+So the texts are read three times, however many phrases are frequent.
 
 A phrase is scored at its weakest cut: how often its two parts meet, against how
 often each occurs.  Parts of longer phrases that hardly occur alone are left out.
@@ -17,6 +20,7 @@ often each occurs.  Parts of longer phrases that hardly occur alone are left out
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -24,6 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,10 +39,12 @@ from stratalake.llm.tries import DoubleArray, build_double_array
 
 CUTS = ".,;:!?\n\x0b\x0c\r"
 LONGEST = 4
-# Phrases in one trie: it takes some 10 MB in each task, and 200 MB in the driver while it is packed.
+# Phrases after which a block of text ends: packing their trie takes some 150 MB in a task.
 TRIE_PHRASES = 400_000
-# Hashes or states that a task holds before it counts them.
+# Hashes that a task holds before it counts them, and words in a block of text.
 HELD = 2_000_000
+# Counts are dealt out in so many parts, by the first bits of a phrase's hash.
+PART_BITS = 12
 # Characters that a task looks at together, and rows that it hands on together.
 CHARS = 500_000
 ROWS = 100_000
@@ -98,7 +105,10 @@ def _phrases(words: Words, longest: int, bitmap: np.ndarray | None, known: int)
 
 def _hash_counts(batches: Iterator[pa.RecordBatch], longest: int, bitmap: np.ndarray | None,
                  known: int) -> Iterator[pa.RecordBatch]:
-    """Counts of phrases longer than ``known``, by the first 32 bits of their hashes."""
+    """Counts of phrases longer than ``known``, by the first 32 bits of their hashes.
+
+    If pairs are known, the words of those that pass are counted too.
+    """
     def counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         counter, n = np.unique(np.concatenate(parts), return_counts=True)
         for at in range(0, len(counter), ROWS):
@@ -107,7 +117,10 @@ def _hash_counts(batches: Iterator[pa.RecordBatch], longest: int, bitmap: np.nda
 
     held = []
     for words, _ in _parts(batches):
-        held += [(hashes >> U(32)).astype(np.uint32) for n, _, hashes in _phrases(words, longest, bitmap, known) if n > known]
+        for n, at, hashes in _phrases(words, longest, bitmap, known):
+            if n <= known:
+                hashes = words.hash[np.union1d(at, at + 1)]
+            held.append((hashes >> U(32)).astype(np.uint32))
         if sum(map(len, held)) > HELD:
             yield from counted(held)
             held = []
@@ -122,25 +135,6 @@ def _passing(docs: DataFrame, longest: int, least: int, bitmap: np.ndarray | Non
     return hash_bitmap(often.select(F.shiftleft("counter", 32).alias("hash")), "hash")
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The phrases that may be frequent, once or a few times, and the number of words of each language, without a phrase."""
-    seen: set[int] = set()
-    for words, langs in _parts(batches):
-        text, bounds = words.codes.tobytes().decode("utf-32-le", "surrogatepass"), []
-        rows = [(langs[i], None, n) for i, n in enumerate(np.bincount(words.text).tolist())]
-        for n, at, hashes in _phrases(words, LONGEST, bitmap, LONGEST):
-            hashes, where = np.unique(hashes, return_index=True)
-            bounds += [(i, n) for i, h in zip(at[where].tolist(), hashes.tolist()) if h not in seen]
-            seen.update(hashes.tolist())
-        for i, n in bounds:
-            phrase = " ".join(text[b:e] for b, e in zip(words.begin[i:i + n].tolist(), words.end[i:i + n].tolist()))
-            rows.append((langs[words.text[i]], phrase, 0))
-        if len(seen) > HELD // 4:
-            seen.clear()
-        lang, phrase, n = zip(*rows)
-        yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(phrase, pa.string()), pa.array(n)], names=["lang", "phrase", "n"])
-
-
 @dataclass(frozen=True)
 class PhraseTrie:
     """A trie of phrases.  A word is two labels: its number in the sorted ``hashes``, divided by ``radix``."""
@@ -150,32 +144,26 @@ class PhraseTrie:
     trie: DoubleArray
 
 
-def _phrase_trie(phrases: list[str], langs: list[str]) -> PhraseTrie:
-    found, text = [], []
-    for part in slices(phrases, CHARS):
-        words = _words(phrases[part], langs[part])
-        found.append(words.hash)
-        text.append(words.text + part.start)
-    text = np.concatenate(text)
-    hashes, number = np.unique(np.concatenate(found), return_inverse=True)
+def _phrase_trie(words: np.ndarray, lengths: np.ndarray) -> PhraseTrie:
+    """``words`` has the hashes of a phrase's words in each row, of which the first ``lengths`` count."""
+    inside = np.arange(LONGEST) < lengths[:, None]
+    hashes, number = np.unique(words[inside], return_inverse=True)
     radix = int(len(hashes) ** 0.5) + 1
-    lengths = np.bincount(text, minlength=len(phrases))
-    place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    labels = np.zeros((len(phrases), 2 * LONGEST), dtype=np.int64)
-    labels[text, 2 * place], labels[text, 2 * place + 1] = number // radix, number % radix
+    labels = np.zeros((len(words), 2 * LONGEST), dtype=np.int64)
+    labels[:, ::2][inside], labels[:, 1::2][inside] = number // radix, number % radix
     return PhraseTrie(hashes, radix, build_double_array(labels, 2 * lengths, radix))
 
 
-def _accepted(words: Words, phrases: PhraseTrie) -> Iterator[np.ndarray]:
+def _accepted(hashes: np.ndarray, piece: np.ndarray, phrases: PhraseTrie) -> Iterator[np.ndarray]:
     """Walk from all words at once: the numbers of the phrases found, by length."""
-    number = np.minimum(np.searchsorted(phrases.hashes, words.hash), len(phrases.hashes) - 1)
-    known = phrases.hashes[number] == words.hash
+    number = np.minimum(np.searchsorted(phrases.hashes, hashes), len(phrases.hashes) - 1)
+    known = phrases.hashes[number] == hashes
     at = np.flatnonzero(known)
     states = np.zeros(len(at), dtype=np.int32)
     for n in range(LONGEST):
         if n:
             on = np.flatnonzero(at + n < len(number))
-            on = on[known[at[on] + n] & (words.piece[at[on]] == words.piece[at[on] + n])]
+            on = on[known[at[on] + n] & (piece[at[on]] == piece[at[on] + n])]
             at, states = at[on], states[on]
         word = number[at + n]
         alive, states = phrases.trie.step(states, word // phrases.radix)
@@ -186,17 +174,67 @@ def _accepted(words: Words, phrases: PhraseTrie) -> Iterator[np.ndarray]:
         yield found[found >= 0]
 
 
-def _count(batches: Iterator[pa.RecordBatch], phrases: PhraseTrie, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    total, held = np.zeros(len(ids), dtype=np.int64), []
-    for words, _ in _parts(batches):
-        held += _accepted(words, phrases)
-        if sum(map(len, held)) > HELD:
-            total += np.bincount(np.concatenate(held), minlength=len(ids))
-            held = []
-    if held:
-        total += np.bincount(np.concatenate(held), minlength=len(ids))
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(total[found])], names=["id", "n"])
+class _Block:
+    """Words of some texts, and the different phrases among them that may be frequent."""
+
+    def __init__(self) -> None:
+        self.sizes: Counter[str] = Counter()
+        self.texts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.seen: set[int] = set()
+        self.rows: list[tuple[str, str]] = []
+        self.hashes: list[np.ndarray] = []
+        self.words: list[np.ndarray] = []
+        self.lengths: list[np.ndarray] = []
+
+    def add(self, words: Words, langs: list[str], bitmap: np.ndarray) -> None:
+        for lang, n in zip(langs, np.bincount(words.text, minlength=len(langs)).tolist()):
+            self.sizes[lang] += n
+        self.texts.append((words.hash, words.piece))
+        text = words.codes.tobytes().decode("utf-32-le", "surrogatepass")
+        padded = np.concatenate((words.hash, np.zeros(LONGEST, dtype=U)))
+        known = np.flatnonzero(may_hold(bitmap, words.hash))
+        for n, at, hashes in [(1, known, words.hash[known]), *_phrases(words, LONGEST, bitmap, LONGEST)]:
+            hashes, where = np.unique(hashes, return_index=True)
+            new = np.array([h not in self.seen for h in hashes.tolist()], dtype=bool)
+            hashes, at = hashes[new], at[where[new]]
+            self.seen.update(hashes.tolist())
+            self.hashes.append(hashes)
+            self.words.append(padded[at[:, None] + np.arange(LONGEST)])
+            self.lengths.append(np.full(len(at), n))
+            bounds = [(words.begin[at + k].tolist(), words.end[at + k].tolist()) for k in range(n)]
+            parts = [[text[b:e] for b, e in zip(*bound)] for bound in bounds]
+            self.rows += zip([langs[i] for i in words.text[at].tolist()], map(" ".join, zip(*parts)))
+
+    def counts(self) -> Iterator[pa.RecordBatch]:
+        """The phrases and their counts, in one row for each language and part; the empty phrase has the number of all words."""
+        rows = [(lang, 0, "", [n]) for lang, n in self.sizes.items()]
+        if self.rows:
+            phrases = _phrase_trie(np.concatenate(self.words), np.concatenate(self.lengths))
+            total = np.zeros(len(self.rows), dtype=np.int64)
+            for hashes, piece in self.texts:
+                for found in _accepted(hashes, piece, phrases):
+                    total += np.bincount(found, minlength=len(total))
+            dealt = defaultdict(lambda: ([], []))
+            for (lang, phrase), part, n in zip(self.rows, (np.concatenate(self.hashes) >> U(64 - PART_BITS)).tolist(), total.tolist()):
+                of = dealt[lang, part]
+                of[0].append(phrase)
+                of[1].append(n)
+            rows += [(lang, part, "\n".join(found), n) for (lang, part), (found, n) in dealt.items()]
+        if rows:
+            lang, part, found, n = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(part, pa.int32()), pa.array(found, pa.string()),
+                                              pa.array(n, pa.list_(pa.int32()))], names=["lang", "part", "phrases", "n"])
+
+
+def _count(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often phrases that may be frequent occur in each block, and each language's number of words."""
+    block = _Block()
+    for words, langs in _parts(batches):
+        block.add(words, langs, bitmap)
+        if len(block.rows) > TRIE_PHRASES or block.sizes.total() > HELD:
+            yield from block.counts()
+            block = _Block()
+    yield from block.counts()
 
 
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -211,26 +249,17 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     docs = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     pairs = _passing(docs, 2, least, None, 1)
     bitmap = pairs | _passing(docs, LONGEST, least, pairs, 2)
-    found = stored(docs.mapInArrow(partial(_candidates, bitmap=bitmap), "lang string, phrase string, n bigint")
-                   .groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "phrase-candidates")
-    phrases = found.where("phrase is not null").select("lang", "phrase")
-    words = phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
-    numbered = stored(phrases.union(words).withColumn("id", F.monotonically_increasing_id()), "numbered-phrases")
-    counts = []
-    blocks = 1 + numbered.count() // TRIE_PHRASES
-    for block in range(blocks):
-        table = numbered.where(F.pmod("id", F.lit(blocks)) == block).toArrow()
-        if table.num_rows:
-            trie = _phrase_trie(table["phrase"].to_pylist(), table["lang"].to_pylist())
-            counted = docs.mapInArrow(partial(_count, phrases=trie, ids=table["id"].to_numpy()), "id bigint, n bigint")
-            counts.append(stored(counted.groupBy("id").agg(F.sum("n").alias("n")), "phrase-counts"))
-    summed = numbered.withColumn("n", F.lit(0).cast("bigint"))
-    if counts:
-        for part in counts[1:]:
-            counts[0] = counts[0].union(part)
-        summed = numbered.join(counts[0], "id")
-    often = summed.where(F.col("n") >= least).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("length"), "n")
-    return often, found.where("phrase is null").select("lang", "n")
+    counts = docs.mapInArrow(partial(_count, bitmap=bitmap), "lang string, part int, phrases string, n array<int>")
+
+    def summed(part: pa.Table) -> pa.Table:
+        phrases = pc.list_flatten(pc.split_pattern(part["phrases"], "\n"))
+        sums = pa.table({"phrase": phrases, "n": pc.list_flatten(part["n"]).cast(pa.int64())}).group_by("phrase").aggregate([("n", "sum")])
+        often = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], least), pc.equal(sums["phrase"], "")))
+        return pa.table({"lang": pa.repeat(part["lang"][0], len(often)), "phrase": often["phrase"], "n": often["n_sum"]})
+
+    found = stored(counts.groupBy("lang", "part").applyInArrow(summed, "lang string, phrase string, n bigint"), "phrase-counts")
+    often = found.where("phrase != ''").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("length"), "n")
+    return often, found.where("phrase = ''").select("lang", "n")
 
 
 def _run(words: str, start: Column, length: Column) -> Column:
@@ -250,7 +279,6 @@ def phrase_collocations(docs: DataFrame, least: int = 30, inside: int = 80, most
     by ``a``, then by phrase.
     """
     counts, sizes = phrase_counts(docs, least, text, lang)
-    counts = stored(counts, "frequent-phrases")
     phrases = counts.where("length > 1").select("lang", "phrase", F.col("n").alias("a"), "length", F.split("phrase", " ").alias("words"))
     k, rest = F.col("k"), F.col("length") - F.col("k")
     cuts = (phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("length") - 1)))
@@ -258,7 +286,7 @@ def phrase_collocations(docs: DataFrame, least: int = 30, inside: int = 80, most
     left = counts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l"))
     right = counts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r"))
     score = F.expr("2000000 * cast(a as decimal(19, 0)) div cast(l + r as decimal(20, 0))")
-    scored = (cuts.join(left, ["lang", "left"]).join(right, ["lang", "right"]).groupBy("lang", "phrase", "a")
+    scored = (cuts.join(left.hint("merge"), ["lang", "left"]).join(right.hint("merge"), ["lang", "right"]).groupBy("lang", "phrase", "a")
               .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
     start, length = F.col("start"), F.col("part_length")
     longer = (phrases.where("length > 2").withColumn("part_length", F.explode(F.sequence(F.lit(2), F.col("length") - 1)))

@@ -60,7 +60,7 @@ def build_double_array(labels: np.ndarray, lengths: np.ndarray, radix: int) -> D
         kids = slice(first[node], first[node] + children[node])
         own = mark[kids]
         while True:
-            if at + TRIES + 2 * radix > len(used):
+            while at + TRIES + 2 * radix > len(used):
                 used = np.concatenate((used, np.zeros(len(used), dtype=bool)))
             places = np.arange(at, at + TRIES) - own[0]
             free = np.flatnonzero(~used[places[:, None] + own].any(axis=1))

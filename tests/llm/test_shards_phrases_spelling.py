@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 import zlib
 from collections import Counter, defaultdict
 
@@ -110,6 +111,24 @@ def test_phrases_in_several_tries(spark, monkeypatch):
     assert sorted(map(tuple, got)) == plain_collocations(rows, 5)
 
 
+def test_phrases_are_counted_in_one_pass_however_many_there_are(spark, monkeypatch, tmp_path):
+    """Each reading of the only partition leaves a file."""
+    rows = made_up_rows(6)
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+
+    def noted(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        yield from batches
+
+    readings = []
+    for phrases in (100, 400_000):
+        monkeypatch.setattr("stratalake.llm.collocations.TRIE_PHRASES", phrases)
+        before = len(list(tmp_path.iterdir()))
+        assert phrase_collocations(docs.mapInArrow(noted, SCHEMA), least=5).count()
+        readings.append(len(list(tmp_path.iterdir())) - before)
+    assert readings == [3, 3]
+
+
 def test_spelling_variants_equal_all_pairs(spark):
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("word", F.lit("clash")).repartition(5)
