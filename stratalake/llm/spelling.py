@@ -9,6 +9,9 @@
    verified on the original words.
 4. Each word's form is its most frequent near word, if that is clearly more
    frequent.  Forms are followed to the last one.
+
+Tables of words are joined by sorting.  Small on disk, they could be broadcast
+otherwise, which takes many times their size in the driver.
 """
 
 from __future__ import annotations
@@ -173,7 +176,7 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     bitmap = hash_bitmap(vocabulary, "reduced")
     neighbours = words.mapInArrow(partial(_with_neighbours, symbols=symbols, bitmap=bitmap), "word string, n bigint, reduced bigint")
     others = vocabulary.select("reduced", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return neighbours.join(others, "reduced").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
+    return neighbours.join(others.hint("merge"), "reduced").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
 
 
 def spelling_variants(words: DataFrame, times: int = 2, symbols: int = SYMBOLS) -> DataFrame:
@@ -188,7 +191,7 @@ def spelling_variants(words: DataFrame, times: int = 2, symbols: int = SYMBOLS)
     best = F.min(F.struct((-F.col("near_n")).alias("n"), "near"))
     near = near_words(words, symbols).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     clear = -F.col("best.n") >= times * F.col("n")
-    formed = stored(words.join(near, "word", "left")
+    formed = stored(words.join(near.hint("merge"), "word", "left")
                     .select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(clear, F.col("best.near")).alias("form"),
                             F.when(clear, -F.col("best.n")).alias("form_n")), "word-forms")
     steps = formed.where("form is not null").select("word", F.col("form").alias("root"))
@@ -196,5 +199,5 @@ def spelling_variants(words: DataFrame, times: int = 2, symbols: int = SYMBOLS)
     longest = math.log(max(2, words.agg(F.max("n")).first()[0] or 2), times)
     for _ in range(math.ceil(math.log2(longest + 1))):
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        steps = stored(steps.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "word-roots")
-    return formed.join(steps, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+        steps = stored(steps.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root")), "word-roots")
+    return formed.join(steps.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -147,6 +147,13 @@ def test_near_words_with_any_number_of_symbols(spark):
         assert sorted((r.word, r.near) for r in near_words(table, symbols).collect()) == want
 
 
+def test_tables_of_words_are_not_broadcast(spark):
+    words = spark.createDataFrame([("harbour", 9), ("harbor", 3), ("lantern", 5)], "word string, n bigint")
+    for table in (near_words(words), spelling_variants(words)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_variants_of_no_words(spark):
     assert spelling_variants(word_counts(spark.createDataFrame([], SCHEMA))).collect() == []
 
