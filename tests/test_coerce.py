@@ -39,3 +39,9 @@ def test_numbers_with_line_breaks_and_vanishing_exponents(spark):
     rows = {"12\n": None, "12\r": 12, "1e-999999999": 0, "5e-99999999999999": 0, "123e-2": 1, "15e-1": 2, "0e-40": 0}
     df = spark.createDataFrame([(k,) for k in rows], "t string").select("t", coerce_number("t").alias("n"))
     assert {r.t: None if r.n is None else int(r.n) for r in df.collect()} == rows
+
+
+def test_dates_at_the_ends_of_the_calendar(spark):
+    texts = ["0000-01-01", "0001-01-01", "1582-10-10", "1900-02-29", "9999-12-31", "2024-00-10", "2024-13-01"]
+    dates = spark.createDataFrame([(t,) for t in texts], "t string").select(coerce_date("t").cast("string")).collect()
+    assert [d[0] for d in dates] == ["0000-01-01", "0001-01-01", "1582-10-10", None, "9999-12-31", None, None]

@@ -168,3 +168,11 @@ def test_merge_of_typed_lines_equals_merge_of_loaded_lines(spark):
                                                     valid=valid).collect()}
     assert orders[D(10)].AMOUNT == D(2346) and orders[D(10)].STATUS == "COMPLETED"
     assert set(orders) == {D(10), D(13)}
+
+
+def test_each_field_is_coerced_once(spark):
+    landing = _landing(spark)
+    for rows in (loaded_lines(landing, "orders"), quarantine_bad_rows(landing)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "RLIKE" in plan
+        assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
