@@ -132,6 +132,8 @@ class IncrementalOrderStore:
             assessed = assessed.where(F.col("landed_at") <= F.lit(landed_until))
         done = self.loaded_file_names(spark).select("file_name")
         new_files = assessed.join(done, "file_name", "left_anti").checkpoint()
+        if new_files.count() <= BROADCAST_BATCH_ROWS:
+            new_files = F.broadcast(new_files)
         # Joining the new files' verdicts leaves only their lines.
         lines = loaded_lines(landing, "orders", new_files)
         stamp_load_time(lines, "orders").write.parquet(f"{self.data}/run={run_id}")
