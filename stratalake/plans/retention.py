@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stratalake.functions.coerce import normalize_code
 from stratalake.operators.standing import PERSONAL_COLUMNS, without_personal_data
 from stratalake.schemas import CUSTOMER_COLUMNS, LANDING_ORDER
+from stratalake.session import shared_root
 from stratalake.sources.catalog import Warehouse, ensure_layers, replace_table
 
 
@@ -83,7 +84,9 @@ class CustomerVersions:
 
         Versions without such data stay as they are, so a second run changes nothing.
         """
-        purged = purged.select("CUSTOMER_ID").distinct()
+        # Read twice below, and costly to work out.
+        shared_root(self.spark)
+        purged = purged.select("CUSTOMER_ID").distinct().checkpoint()
         log = self.log().where("kept").select("version_month", "revision")
         rows = self.spark.table(self.table).where(F.col("version_month") >= F.lit(keep_from)).join(log, ["version_month", "revision"])
         named = F.lit(False)
