@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from stratalake import jobs
 from stratalake.operators.load import load_raw, loaded_lines, quarantine_bad_rows
 from stratalake.operators.validate import validate_feed_headers
 from stratalake.session import fresh_dir
@@ -176,3 +177,13 @@ def test_each_field_is_coerced_once(spark):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert "RLIKE" in plan
         assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+
+
+@pytest.mark.parametrize("job", ["generate_orders"])
+def test_lines_are_not_read_again_for_stored_orders(spark, tmp_path, job):
+    landing = _landing(spark)
+    for name, rows in (("feed_batches", landing.batches), ("customer_feed", landing.customer_lines),
+                       ("order_feed", landing.order_lines)):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    result = getattr(jobs, job)(spark, str(tmp_path))
+    assert not [path for path in result.inputFiles() if "order_feed" in path]
