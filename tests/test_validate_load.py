@@ -179,7 +179,7 @@ def test_each_field_is_coerced_once(spark):
         assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
 
 
-@pytest.mark.parametrize("job", ["generate_orders"])
+@pytest.mark.parametrize("job", ["daily_revenue_forecast", "generate_orders"])
 def test_lines_are_not_read_again_for_stored_orders(spark, tmp_path, job):
     landing = _landing(spark)
     for name, rows in (("feed_batches", landing.batches), ("customer_feed", landing.customer_lines),
